@@ -25,13 +25,22 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The same characters as WHITESPACE_CLASS, as a plain set for btrim.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def str_strip(c) -> Column:
     """Remove Unicode white space from both ends; inner characters stay.
 
-    Spark's trim only removes spaces, so tabs and no-break spaces that the
-    exports carry would survive it.
+    Spark's one-argument trim only removes spaces, so tabs and no-break
+    spaces that the exports carry would survive it; btrim with the whole
+    white-space set removes them without a regular expression.
     """
-    return F.regexp_replace(_col(c), _STRIP_PATTERN, "")
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def str_first_token(c) -> Column:

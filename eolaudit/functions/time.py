@@ -23,7 +23,8 @@ def parse_timestamp(c) -> Column:
     own, so no row's format affects another's, and a zone-less type means no
     daylight-saving shift can move a wall-clock time.
     """
-    iso = F.regexp_replace(str_strip(_col(c)), MONTH_FIRST, "$3-$1-$2 $4:$5:00")
+    s = str_strip(_col(c))
+    iso = F.when(s.contains("/"), F.regexp_replace(s, MONTH_FIRST, "$3-$1-$2 $4:$5:00")).otherwise(s)
     return F.when(iso.rlike(ISO), iso.try_cast("timestamp_ntz"))
 
 

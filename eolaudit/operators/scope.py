@@ -57,34 +57,38 @@ def scoped_signoffs(unit_status: DataFrame, tracked_stations: DataFrame,
     return df.withColumn("validation_time", parse_timestamp("validation_date"))
 
 
-def in_scope_units(scoped: DataFrame, cfg: AuditConfig = DEFAULT) -> DataFrame:
-    """Distinct full serials per report day, with family and scoped row count."""
-    return (
-        scoped.filter(F.col(SERIAL).isNotNull())
-        .groupBy(DAY, SERIAL)
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-        .withColumn("family", family_of(SERIAL, cfg))
-    )
-
-
-def gate_timestamp(scoped: DataFrame, cfg: AuditConfig = DEFAULT) -> DataFrame:
-    """Per report day and serial: the latest gate sign-off time and the gate row count.
-
-    A grouped aggregate rather than a window, so a unit with a huge share of
-    the rows is combined map-side instead of landing in one task.
+def unit_days(scoped: DataFrame, cfg: AuditConfig = DEFAULT) -> DataFrame:
+    """One row per report day and non-null serial: scoped rows, gate time and gate rows.
+
+    The in-scope units and the gate times are both read from this one grouped
+    aggregate, so the sign-offs are scanned once for both. It is an aggregate
+    rather than a window: partial aggregation combines a unit with a huge
+    share of the rows map-side instead of sending them all to one task.
+    gate_time is the latest parsed time among the unit's gate rows of the day.
     """
-    at_gate = F.col("work_station_order") == F.lit(cfg.gate_order)
+    at_gate = F.coalesce(F.col("work_station_order") == F.lit(cfg.gate_order), F.lit(False))
     return (
         scoped.filter(F.col(SERIAL).isNotNull())
         .groupBy(DAY, SERIAL)
         .agg(
+            F.count(F.lit(1)).alias("n_rows"),
             F.max(F.when(at_gate, F.col("validation_time"))).alias("gate_time"),
-            F.count_if(F.coalesce(at_gate, F.lit(False))).alias("n_gate_rows"),
+            F.count_if(at_gate).alias("n_gate_rows"),
         )
     )
 
 
-def flag_late(scoped: DataFrame, cfg: AuditConfig = DEFAULT) -> DataFrame:
+def in_scope_units(unit_day: DataFrame, cfg: AuditConfig = DEFAULT) -> DataFrame:
+    """Distinct full serials per report day, with family and scoped row count."""
+    return unit_day.select(DAY, SERIAL, "n_rows", family_of(SERIAL, cfg).alias("family"))
+
+
+def gate_timestamp(unit_day: DataFrame) -> DataFrame:
+    """Per report day and serial: the latest gate sign-off time and the gate row count."""
+    return unit_day.select(DAY, SERIAL, "gate_time", "n_gate_rows")
+
+
+def flag_late(scoped: DataFrame, unit_day: DataFrame, cfg: AuditConfig = DEFAULT) -> DataFrame:
     """Add gate_time and is_late to every scoped row.
 
     Late means a station before the gate signed strictly after the unit's gate
@@ -93,12 +97,7 @@ def flag_late(scoped: DataFrame, cfg: AuditConfig = DEFAULT) -> DataFrame:
     per unit and day; adaptive execution splits a skewed unit's partition.
     """
     g = F.lit(cfg.gate_order)
-    gates = (
-        scoped.filter((F.col("work_station_order") == g) & F.col("validation_time").isNotNull()
-                      & F.col(SERIAL).isNotNull())
-        .groupBy(DAY, SERIAL)
-        .agg(F.max("validation_time").alias("gate_time"))
-    )
+    gates = unit_day.filter(F.col("gate_time").isNotNull()).select(DAY, SERIAL, "gate_time")
     df = scoped.join(gates, [DAY, SERIAL], "left")
     late = (F.col("work_station_order") < g) & (F.col("validation_time") > F.col("gate_time"))
     return df.withColumn("is_late", F.coalesce(late, F.lit(False)))

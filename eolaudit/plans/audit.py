@@ -35,8 +35,24 @@ class DayAudit:
     """
 
     def __init__(self, feeds: Feeds, start: dt.date | None = None, end: dt.date | None = None,
-                 cfg: AuditConfig = DEFAULT):
+                 cfg: AuditConfig = DEFAULT, cut_lineage: bool = True):
         self.feeds, self.start, self.end, self.cfg = feeds, start, end, cfg
+        self.cut_lineage = cut_lineage
+
+    def _cut(self, df: DataFrame) -> DataFrame:
+        """Checkpoint a small aggregate that several plans read.
+
+        The in-scope units and the sparse cells are far smaller than the feeds
+        and each is read by several later joins (grid, percentages, sheets);
+        writing them once to the shared checkpoint folder keeps the feeds from
+        being scanned again for every reader and lets a lost executor recover
+        from the files instead of the whole lineage.
+        """
+        if not self.cut_lineage:
+            return df
+        from eolaudit.session import checkpoint
+
+        return checkpoint(df)
 
     def materialized(self) -> "DayAudit":
         """The same audit over checkpointed slices of its days.
@@ -50,10 +66,11 @@ class DayAudit:
         from eolaudit.session import checkpoint
 
         flagged = checkpoint(self.flagged)
-        twin = DayAudit(self.feeds, self.start, self.end, self.cfg)
+        twin = DayAudit(self.feeds, self.start, self.end, self.cfg, self.cut_lineage)
         twin.__dict__["scoped"] = flagged
         twin.__dict__["flagged"] = flagged
-        serials = twin.units.select(SERIAL).distinct()
+        twin.__dict__["unit_day"] = self.unit_day
+        serials = twin.units.select(SERIAL)
         twin.__dict__["component_rows"] = checkpoint(
             self.component_rows.join(serials, SERIAL, "left_semi"))
         twin.__dict__["checklist_rows"] = checkpoint(
@@ -74,17 +91,21 @@ class DayAudit:
         f = self.feeds
         return scope.scoped_signoffs(f.unit_status, f.tracked_stations, self.start, self.end, self.cfg)
 
+    @cached_property
+    def unit_day(self) -> DataFrame:
+        return self._cut(scope.unit_days(self.scoped, self.cfg))
+
     @cached_property
     def units(self) -> DataFrame:
-        return scope.in_scope_units(self.scoped, self.cfg)
+        return scope.in_scope_units(self.unit_day, self.cfg)
 
     @cached_property
     def gates(self) -> DataFrame:
-        return scope.gate_timestamp(self.scoped, self.cfg)
+        return scope.gate_timestamp(self.unit_day)
 
     @cached_property
     def flagged(self) -> DataFrame:
-        return scope.flag_late(self.scoped, self.cfg)
+        return scope.flag_late(self.scoped, self.unit_day, self.cfg)
 
     @cached_property
     def voided(self) -> DataFrame:
@@ -104,7 +125,7 @@ class DayAudit:
         name = F.col("employee_name")
         if self.cfg.strict_blanks:
             name = F.when(str_strip(name) != "", name)
-        return matrix.crosstab_cells(rows, GROUP, STATION_ITEMS, "unit", F.count(name))
+        return self._cut(matrix.crosstab_cells(rows, GROUP, STATION_ITEMS, "unit", F.count(name)))
 
     @cached_property
     def station_dense(self) -> DataFrame:
@@ -162,7 +183,7 @@ class DayAudit:
         counted = counted.withColumns({
             "family": family_of(SERIAL, self.cfg), "unit": serial_label(SERIAL, self.cfg),
         })
-        return matrix.crosstab_cells(counted, GROUP, items, "unit", F.sum("_v").cast("bigint"))
+        return self._cut(matrix.crosstab_cells(counted, GROUP, items, "unit", F.sum("_v").cast("bigint")))
 
     @cached_property
     def component_cells(self) -> DataFrame:

@@ -42,16 +42,22 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+_BOUNDED: dict[tuple[int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast a reference list only after checking its size.
 
     The lists (tracked stations, ranked checks, pinned components) are small
     by nature, but a broadcast must never grow with the data, so the row count
-    is checked first; beyond the bound the plain frame is returned and the
-    join falls back to a shuffle.
+    is checked first (at most max_rows + 1 rows are counted); beyond the bound
+    the plain frame is returned and the join falls back to a shuffle. The
+    outcome is remembered per plan for the life of the process.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.semanticHash(), max_rows)
+    if key not in _BOUNDED:
+        _BOUNDED[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _BOUNDED[key] else df
 
 
 def checkpoint(df: DataFrame, eager: bool = True) -> DataFrame:
