@@ -234,6 +234,15 @@ class DailyCellStore:
             self.days_path)
         return batch
 
+    def merge_days(self, cells: DataFrame, days: list, batch: int) -> None:
+        """Replace the listed days by `cells` as batch `batch` (a replayed batch overwrites itself).
+
+        The list of touched days is bounded by the calendar, not by the data.
+        """
+        cells.write.mode("overwrite").partitionBy(DAY).parquet(f"{self.cells_path}/batch={batch}")
+        self.spark.createDataFrame([(d,) for d in days], f"{DAY} date").write.mode("overwrite").parquet(
+            f"{self.days_path}/batch={batch}")
+
     def read(self) -> DataFrame:
         """The current cells: per day, those of the newest batch covering it."""
         days = self.spark.read.parquet(self.days_path)
