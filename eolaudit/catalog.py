@@ -737,3 +737,15 @@ def check_failure_risk(spark, root, cutoff: dt.date = RISK_CUTOFF, cfg: AuditCon
 
     a = _all_days(spark, root, cfg)
     return _risk(a.checklist_rows, a.units.select(DAY, SERIAL), cutoff)
+
+
+def daily_sheet_sizes(spark, root, cfg: AuditConfig = DEFAULT):
+    """Sizes of all seven sheets for every report day, and whether that day's run writes anything."""
+    a = _all_days(spark, root, cfg)
+    sizes = R.sheet_sizes(a)
+    days = a.units.select(DAY).distinct()
+    grid = days.select(DAY, F.explode(F.array(*[F.lit(s) for s in C.REPORT_SHEETS])).alias("sheet"))
+    out = grid.join(sizes, [DAY, "sheet"], "left").select(
+        DAY, "sheet", F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"))
+    run = out.groupBy(DAY).agg(F.max(F.col("n_rows") > 0).alias("run"))
+    return out.join(run, DAY, "inner")
