@@ -39,7 +39,7 @@ def tracked_filter(df: DataFrame, tracked_stations: DataFrame, cfg: AuditConfig
     A semi-join against the size-checked broadcast list: rows are never
     duplicated and the list never reaches the Spark driver.
     """
-    stations = tracked_stations.select(F.col("station_description").alias(col)).distinct()
+    stations = tracked_stations.select(F.col("station_description").alias(col))
     return df.join(bounded_broadcast(stations, cfg.max_list_rows), col, "left_semi")
 
 
