@@ -51,12 +51,27 @@ def scoped_signoffs(unit_status: DataFrame, tracked_stations: DataFrame,
     Adds report_date (the parsed end-of-line day) and validation_time (the
     parsed sign-off time); all feed columns stay as given.
     """
-    df = unit_status.withColumn(DAY, eol_day("unit_end_of_line_date"))
-    df = df.filter(day_predicate(F.col(DAY), start, end))
+    if start is not None and end is not None:
+        df = unit_status.join(F.broadcast(report_days(unit_status.sparkSession, start, end)),
+                              eol_day("unit_end_of_line_date") == F.col(DAY), "inner")
+    else:
+        df = unit_status.withColumn(DAY, eol_day("unit_end_of_line_date"))
+        df = df.filter(day_predicate(F.col(DAY), start, end))
     df = tracked_filter(df, tracked_stations, cfg)
     return df.withColumn("validation_time", parse_timestamp("validation_date"))
 
 
+def report_days(spark, start: dt.date, end: dt.date) -> DataFrame:
+    """One row per calendar day of [start, end]: a table bounded by the range, not the data.
+
+    Joining the feed to it on the parsed end-of-line day evaluates the parse
+    once per row as the join key, where a filter would be pushed below the
+    projection and parse the text twice.
+    """
+    n = (end - start).days + 1
+    return spark.range(max(n, 0)).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias(DAY))
+
+
 def unit_days(scoped: DataFrame, cfg: AuditConfig = DEFAULT) -> DataFrame:
     """One row per report day and non-null serial: scoped rows, gate time and gate rows.
 
