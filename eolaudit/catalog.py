@@ -523,8 +523,7 @@ def signoff_lead_times(spark, root, cfg: AuditConfig = DEFAULT):
                             & F.col(SERIAL).isNotNull()).groupBy(DAY, SERIAL).agg(
         F.min("validation_time").alias("first_signoff"))
     g = a.gates.filter(F.col("gate_time").isNotNull()).join(first, [DAY, SERIAL], "inner")
-    lead = (F.unix_micros(F.col("gate_time").cast("timestamp")) -
-            F.unix_micros(F.col("first_signoff").cast("timestamp"))) / F.lit(60_000_000.0)
+    lead = F.timestamp_diff("MICROSECOND", F.col("first_signoff"), F.col("gate_time")) / F.lit(60_000_000.0)
     return g.select(DAY, SERIAL, "first_signoff", "gate_time", lead.alias("lead_minutes"))
 
 

@@ -77,3 +77,14 @@ def test_serial_label_and_family(spark):
     rows = df.select(serial_label("v"), family_of("v")).collect()
     assert [tuple(r) for r in rows] == [("00000625", "tractor"), ("", "cab"), ("r0001", "cab"),
                                         ("1", "cab"), (None, None)]
+
+
+def test_lead_minutes_ignore_session_zone(spark):
+    df = spark.createDataFrame([("2026-03-08 01:30:00", "2026-03-08 03:30:00")], "a string, b string")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = df.select((F.timestamp_diff("MICROSECOND", parse_timestamp("a"), parse_timestamp("b"))
+                         / F.lit(60_000_000.0)).alias("m")).first()["m"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == 120.0
