@@ -172,15 +172,38 @@ def latest_report(spark, root, prefix: str = DEFAULT.run_prefix):
     return _latest_report(read_table(spark, root, "report_files"), prefix)
 
 
-def report_recipients(spark, root, cfg: AuditConfig = DEFAULT):
-    """First name and address of every subscription to the audit."""
-    return _report_recipients(read_table(spark, root, "email_addresses"), cfg)
+def report_recipients(spark, root, out_dir: str | None = None, write: bool = True,
+                      cfg: AuditConfig = DEFAULT):
+    """First name and address of every subscription to the audit.
+
+    Also replaces the contacts file the mailer reads (under out_dir, a fresh
+    folder under the session's output root by default) unless write is False.
+    """
+    rows = _report_recipients(read_table(spark, root, "email_addresses"), cfg)
+    if write:
+        from eolaudit.session import fresh_dir
+        from eolaudit.sources.contacts import write_contacts
+
+        write_contacts(rows, out_dir or fresh_dir(spark, "contacts"))
+    return rows
 
 
 def report_all_days(spark, root, start: dt.date | None = None, end: dt.date | None = None,
-                    cfg: AuditConfig = DEFAULT):
-    """The six matrices of every report day of the range (all days by default)."""
-    return R.report_all_days(_feeds(spark, root), start, end, cfg)
+                    out_dir: str | None = None, write: bool = True, cfg: AuditConfig = DEFAULT):
+    """The six matrices of every report day of the range (all days by default).
+
+    The cells are written partitioned by report_date (under out_dir, a fresh
+    folder under the session's output root by default) and read back, so a
+    day's cells can be read on their own; write=False returns the plan only.
+    """
+    cells = R.report_all_days(_feeds(spark, root), start, end, cfg)
+    if not write:
+        return cells
+    from eolaudit.session import fresh_dir
+
+    out = out_dir or fresh_dir(spark, "all-days")
+    R.write_all_days(cells, out)
+    return spark.read.parquet(out).select(*cells.columns)
 
 
 # ---- operators over every day --------------------------------------------
@@ -586,7 +609,7 @@ def plant_daily_summary(spark, root, cfg: AuditConfig = DEFAULT):
 
 def recipient_duplicates(spark, root, cfg: AuditConfig = DEFAULT):
     """Addresses that would get the audit more than once (repeats, padding or case)."""
-    r = report_recipients(spark, root, cfg)
+    r = report_recipients(spark, root, write=False, cfg=cfg)
     g = r.groupBy(F.lower(str_strip("email_address")).alias("address")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.countDistinct("email_address").alias("variants"))
     return g.filter(F.col("n_rows") >= 2)
