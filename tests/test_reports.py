@@ -120,3 +120,14 @@ def test_plans_have_no_python_nodes(spark, root):
               catalog.unit_completion_summary, catalog.scan_delimited_unit_status):
         plan = q(spark, root)._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_scans_read_only_needed_columns(spark, root):
+    plan = catalog.in_scope_units(spark, root)._jdf.queryExecution().executedPlan().toString()
+    plan += catalog.crosstab_count(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "zone_description" not in plan and "assembly_line_description" not in plan
+
+
+def test_all_days_plan_has_no_window(spark, root):
+    plan = catalog.report_all_days(spark, root, write=False)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan
