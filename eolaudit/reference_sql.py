@@ -493,7 +493,42 @@ LEFT JOIN (SELECT x.unit_serial_number, count(*) AS checks, count(*) FILTER (WHE
            WHERE starts_with(x.unit_serial_number, 'Z') OR r.cab GROUP BY ALL) k
   ON u.unit_serial_number = k.unit_serial_number""", False)
 
+SORT_MATRIX_AXES = one_day("""
+SELECT report_date, 'row' AS axis, item_order, item,
+       CAST(row_number() OVER (PARTITION BY report_date ORDER BY pinned, item_order, item) AS INTEGER) AS position
+FROM (SELECT DISTINCT report_date, pinned, item_order, item FROM sheets WHERE sheet = 'Tractor_Req_Comps') r
+UNION ALL
+SELECT report_date, 'column', CAST(NULL AS INTEGER), unit,
+       CAST(row_number() OVER (PARTITION BY report_date ORDER BY unit) AS INTEGER)
+FROM (SELECT DISTINCT report_date, unit FROM sheets WHERE sheet = 'Tractor_Req_Comps') c""")
+
+STATION_MATRIX_WIDE = one_day("""
+SELECT s.report_date, s.item_order AS work_station_order, s.item AS work_station_description, p.pct,
+       map_from_entries(list(struct_pack(k := s.unit, v := s.n))) AS cells
+FROM sheets s JOIN st_pct p ON s.report_date = p.report_date AND s.item_order = p.item_order AND s.item = p.item
+WHERE s.sheet = 'Tractor' GROUP BY ALL""")
+
+UNIT_EXCEPTION_LIST = all_days("""
+SELECT report_date, sheet, unit,
+       list(item ORDER BY CASE WHEN kind = 'component' THEN pinned ELSE false END, item_order, item) AS items,
+       CAST(count(*) AS INTEGER) AS n_items
+FROM sheets WHERE n = 0 GROUP BY ALL""")
+
+DAILY_SHEET_SIZES = all_days("""
+SELECT d.report_date, s.sheet, coalesce(n.n_rows, 0)::BIGINT AS n_rows,
+       bool_or(coalesce(n.n_rows, 0) > 0) OVER (PARTITION BY d.report_date) AS run
+FROM (SELECT DISTINCT report_date FROM units) d
+CROSS JOIN (VALUES ('Tractor'), ('Cab'), ('Tractor_Req_Comps'), ('Cab_Req_Comps'), ('Cab_Checklist'),
+             ('Tractor_Checklist'), ('Late_SignOffs')) s(sheet)
+LEFT JOIN (SELECT report_date, sheet, count(*) AS n_rows FROM sheets GROUP BY ALL
+           UNION ALL SELECT report_date, 'Late_SignOffs', count(*) FROM flagged WHERE is_late GROUP BY ALL) n
+  ON n.report_date = d.report_date AND n.sheet = s.sheet""")
+
 BY_QUERY = {
+    "sort_matrix_axes": SORT_MATRIX_AXES,
+    "station_matrix_wide": STATION_MATRIX_WIDE,
+    "unit_exception_list": UNIT_EXCEPTION_LIST,
+    "daily_sheet_sizes": DAILY_SHEET_SIZES,
     "tractor_station_matrix": TRACTOR_STATION_MATRIX,
     "cab_station_matrix": CAB_STATION_MATRIX,
     "tractor_component_matrix": TRACTOR_COMPONENT_MATRIX,

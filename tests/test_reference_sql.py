@@ -67,6 +67,10 @@ QUERIES = {
     "override_display_order": K.override_display_order,
     "report_has_data": K.report_has_data,
     "unit_completion_summary": K.unit_completion_summary,
+    "sort_matrix_axes": K.sort_matrix_axes,
+    "station_matrix_wide": K.station_matrix_wide,
+    "unit_exception_list": K.unit_exception_list,
+    "daily_sheet_sizes": K.daily_sheet_sizes,
 }
 
 
