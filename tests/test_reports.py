@@ -131,3 +131,41 @@ def test_scans_read_only_needed_columns(spark, root):
 def test_all_days_plan_has_no_window(spark, root):
     plan = catalog.report_all_days(spark, root, write=False)._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan
+
+
+def test_outbox_messages(spark, root, out_dir):
+    box = catalog.notification_outbox(spark, root, out_dir=out_dir)
+    latest = catalog.latest_report(spark, root).filter(F.col("folder") == catalog.REPORT_FOLDER).first()["path"]
+    rows = box.collect()
+    assert rows
+    for r in rows:
+        assert r["attachments"] == [latest, catalog.DETAILS_PATH]
+        assert r["subject"] == "Unit End Of Line Report"
+        assert r["greeting"][:1].isupper() or not r["greeting"][:1].isalpha()
+        assert r["greeting"] in r["body"] and "${PERSON_NAME}" not in r["body"]
+
+
+def test_outbox_fails_without_a_report_file(spark, root, out_dir):
+    with pytest.raises(FileNotFoundError):
+        catalog.notification_outbox(spark, root, folder="/no/such/folder/", out_dir=out_dir)
+
+
+def test_retries_stop_after_success():
+    calls = []
+
+    def job():
+        calls.append(1)
+        if len(calls) < 3:
+            raise RuntimeError("made-up failure for the test")
+        return "done"
+
+    assert R.run_with_retries(job, 3, wait_s=lambda i: 0) == "done" and len(calls) == 3
+    attempts = []
+
+    def always_fails():
+        attempts.append(1)
+        raise RuntimeError("made-up failure for the test")
+
+    with pytest.raises(RuntimeError):
+        R.run_with_retries(always_fails, 3, wait_s=lambda i: 0)
+    assert len(attempts) == 3
