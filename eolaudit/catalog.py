@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -24,7 +24,7 @@ from eolaudit.functions.time import eol_day
 from eolaudit.operators import flags as FL
 from eolaudit.operators import scope
 from eolaudit.plans import reports as R
-from eolaudit.plans.audit import CHECK_ITEMS, COMPONENT_ITEMS, DAY, GROUP, SERIAL, STATION_ITEMS, DayAudit
+from eolaudit.plans.audit import DAY, SERIAL, STATION_ITEMS, DayAudit
 from eolaudit.plans.outbox import latest_report as _latest_report
 from eolaudit.plans.outbox import report_recipients as _report_recipients
 from eolaudit.sources import delimited

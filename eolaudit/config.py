@@ -7,7 +7,7 @@ station, serial scheme or report code runs the same code with other values.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Sheet names of the daily workbook, in the order the report writes them.
 SHEET_TRACTOR = "Tractor"
@@ -51,6 +51,8 @@ class AuditConfig:
     report_code: subscription code of the audit in the address table.
     run_prefix: prefix of the run name and of the report files.
     run_time: time of day of the scheduled run, used when no run time is given.
+    subject: subject line of the notification messages.
+    template_id: id of the message template the outbox renders.
     strict_blanks: treat null component serials and blank employee names as
         missing instead of present.
     max_list_rows: row bound under which a reference list is broadcast.
@@ -69,7 +71,6 @@ class AuditConfig:
     template_id: str = "unit_eol"
     strict_blanks: bool = False
     max_list_rows: int = 100_000
-    families: tuple = field(default=("tractor", "cab"))
 
     def default_run_ts(self, report_date: dt.date) -> dt.datetime:
         """The scheduled run time on the report day."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eolaudit import config as C
 from eolaudit.functions import percent_half_even
-from eolaudit.plans.audit import DAY, GROUP, STATION_ITEMS, DayAudit
+from eolaudit.plans.audit import DAY, STATION_ITEMS, DayAudit
 
 
 def late_rows(audit: DayAudit) -> DataFrame:
