@@ -88,8 +88,15 @@ class DayAudit:
     # ---- sign-offs -------------------------------------------------------
     @cached_property
     def scoped(self) -> DataFrame:
+        """Scoped sign-offs; for a single day they are checkpointed.
+
+        One day's scoped rows are a small slice of the feed, and both the
+        per-unit aggregate and the late flag read them, so writing the slice
+        once means the feed is scanned and its texts parsed once, not twice.
+        """
         f = self.feeds
-        return scope.scoped_signoffs(f.unit_status, f.tracked_stations, self.start, self.end, self.cfg)
+        df = scope.scoped_signoffs(f.unit_status, f.tracked_stations, self.start, self.end, self.cfg)
+        return self._cut(df) if self.single_day else df
 
     @cached_property
     def unit_day(self) -> DataFrame:
