@@ -180,8 +180,13 @@ def report_all_days(feeds: Feeds, start: dt.date | None = None, end: dt.date | N
 
 
 def write_all_days(cells: DataFrame, path: str) -> None:
-    """Write the daily cells partitioned by report_date."""
-    cells.write.mode("overwrite").partitionBy(DAY).parquet(path)
+    """Write the daily cells partitioned by report_date.
+
+    The cells are first hashed by (report_date, sheet), so each day folder
+    gets at most one file per sheet instead of one per upstream task and day,
+    and a day with many cells is still written by several tasks.
+    """
+    cells.repartition(DAY, "sheet").write.mode("overwrite").partitionBy(DAY).parquet(path)
 
 
 class DailyCellStore:
@@ -227,8 +232,8 @@ class DailyCellStore:
                 F.date_add(F.lit(start), F.col("id").cast("int")).alias(DAY))
         else:
             days = cells.select(DAY).distinct()
-        cells.withColumn("batch", F.lit(batch)).write.mode("append").partitionBy("batch", DAY).parquet(
-            self.cells_path)
+        cells.repartition(DAY, "sheet").withColumn("batch", F.lit(batch)).write.mode("append").partitionBy(
+            "batch", DAY).parquet(self.cells_path)
         days.withColumn("batch", F.lit(batch)).write.mode("append").partitionBy("batch").parquet(
             self.days_path)
         return batch
@@ -238,7 +243,7 @@ class DailyCellStore:
 
         The list of touched days is bounded by the calendar, not by the data.
         """
-        cells.write.mode("overwrite").partitionBy(DAY).parquet(f"{self.cells_path}/batch={batch}")
+        cells.repartition(DAY).write.mode("overwrite").partitionBy(DAY).parquet(f"{self.cells_path}/batch={batch}")
         self.spark.createDataFrame([(d,) for d in days], f"{DAY} date").write.mode("overwrite").parquet(
             f"{self.days_path}/batch={batch}")
 
