@@ -232,7 +232,8 @@ class DailyCellStore:
                 F.date_add(F.lit(start), F.col("id").cast("int")).alias(DAY))
         else:
             days = cells.select(DAY).distinct()
-        cells.repartition(DAY, "sheet").withColumn("batch", F.lit(batch)).write.mode("append").partitionBy(
+        keys = [DAY] + (["sheet"] if "sheet" in cells.columns else [])
+        cells.repartition(*keys).withColumn("batch", F.lit(batch)).write.mode("append").partitionBy(
             "batch", DAY).parquet(self.cells_path)
         days.withColumn("batch", F.lit(batch)).write.mode("append").partitionBy("batch").parquet(
             self.days_path)
