@@ -78,8 +78,10 @@ class DayAudit:
         return twin
 
     @classmethod
-    def for_day(cls, feeds: Feeds, day: dt.date, cfg: AuditConfig = DEFAULT) -> "DayAudit":
-        return cls(feeds, day, day, cfg)
+    def for_day(cls, feeds: Feeds, day: dt.date, cfg: AuditConfig = DEFAULT,
+                cut_lineage: bool = True) -> "DayAudit":
+        """The audit of a single report day."""
+        return cls(feeds, day, day, cfg, cut_lineage)
 
     @property
     def single_day(self) -> bool:
