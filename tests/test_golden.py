@@ -160,3 +160,13 @@ def test_two_serials_with_one_label_merge(spark, audit):
 def test_empty_day_has_no_sheets(audit):
     empty = DayAudit.for_day(audit.feeds, dt.date(2030, 1, 1), CFG)
     assert all(df.count() == 0 for df in empty.sheets().values())
+
+
+def test_blank_name_counts_as_signed_unless_strict(spark, audit):
+    extra = spark.createDataFrame([us_row("ZRF24009", 9, "2024-01-02", 52, "LOAD", "  ", t(7))],
+                                  schemas.UNIT_STATUS)
+    feeds = audit.feeds.replace(unit_status=audit.feeds.unit_status.unionByName(extra))
+    default = cells(DayAudit.for_day(feeds, D, CFG).tractor_station_matrix(), "work_station_description")
+    strict = cells(DayAudit.for_day(feeds, D, AuditConfig(strict_blanks=True)).tractor_station_matrix(),
+                   "work_station_description")
+    assert default[("LOAD", "009")] == (1,) and strict[("LOAD", "009")] == (0,)
