@@ -60,6 +60,20 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if _BOUNDED[key] else df
 
 
+def staged(df: DataFrame) -> DataFrame:
+    """Write a frame to the shared folder as Parquet and read it back.
+
+    This cuts the lineage, so executors lost later cost no recomputation, and
+    it gives the planner the table's real size, so that small tables are
+    broadcast and large ones are not. Readers still prune columns and push
+    filters down. The declared schema is used for reading, so an empty frame
+    comes back empty and typed.
+    """
+    path = f"{shared_dir(df.sparkSession)}/staged-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checkpoint(df: DataFrame, eager: bool = True) -> DataFrame:
     """Cut the lineage of a frame into the shared checkpoint folder."""
     shared_dir(df.sparkSession)
