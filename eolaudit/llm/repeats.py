@@ -137,7 +137,8 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     texts = texts.withColumn("mark", F.xxhash64("text"))
     marked = F.arrow_udf(_marked, "array<struct<at:int,start:bigint>>")
     starts = staged(texts.select("doc_id", "mark", F.inline(marked("text"))))
-    repeated = starts.groupBy("start").count().filter("count > 1").select("start")
+    # Written out, so that the join below can split the rows of a very common passage.
+    repeated = staged(starts.groupBy("start").count().filter("count > 1").select("start"))
     places = (starts.join(repeated, "start").groupBy("doc_id", "mark").agg(F.collect_set("at").alias("places"))
               .select(F.col("doc_id").alias("of_id"), F.col("mark").alias("of_mark"), "places"))
     suffixes = F.arrow_udf(_suffixes, "array<struct<at:int,right:binary,left:binary>>")
