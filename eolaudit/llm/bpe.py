@@ -19,6 +19,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +29,10 @@ from tokenizers import Tokenizer
 HEAD_WORDS = 1_000_000
 MAX_WORD = 64
 #: A task forgets the words it has seen once when it holds this many.
-_HELD_WORDS = 1_000_000
+_HELD_WORDS = 250_000
 _ROWS = 10_000
-_ROW = "doc_id {id}, mark bigint, at int, gaps binary, ids binary"
+#: A rare word's number in its document and its ids, or -1 less the number of them and all other ids, compressed.
+_ROW = "doc_id {id}, mark bigint, at int, ids binary"
 
 
 @lru_cache(maxsize=2)
@@ -83,22 +85,22 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def frequent_words(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", most: int = HEAD_WORDS) -> dict[bytes, bytes]:
     """Ids of the corpus's most frequent words, `most` at the most.
 
-    All words from a power of two of occurrences on are taken, the lowest for
-    which they fit. Which words these are changes the work, never the result.
+    All words from some number of occurrences on are taken, the lowest of a few
+    steps for which they fit. Which words these are changes the work, never the result.
     """
     counts = (docs.select(F.col(text).cast("binary")).mapInArrow(_count_words, "word binary, n bigint")
-              .groupBy("word").agg(F.sum("n").alias("n")).withColumn("power", F.floor(F.log2("n"))))
+              .groupBy("word").agg(F.sum("n").alias("n")).withColumn("step", F.floor(4 * F.log2("n"))))
     counts = counts.persist()
     try:
-        least, total = 64, 0
-        for row in counts.groupBy("power").count().orderBy(F.desc("power")).collect():
+        least, total = 256, 0
+        for row in counts.groupBy("step").count().orderBy(F.desc("step")).collect():
             total += row["count"]
             if total > most:
                 break
-            least = row["power"]
+            least = row["step"]
         encode = _encoder(vocabulary)
         ids = F.arrow_udf(lambda words: pa.array(encode(words.to_pylist()), pa.binary()), "binary")
-        rows = counts.filter(F.col("power") >= least).select("word", ids("word").alias("ids")).toArrow()
+        rows = counts.filter(F.col("step") >= least).select("word", ids("word").alias("ids")).toArrow()
     finally:
         counts.unpersist()
     return dict(zip(rows["word"].to_pylist(), rows["ids"].to_pylist()))
@@ -110,21 +112,21 @@ def _known(head: Broadcast, width: str, id_type: pa.DataType):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         get = head.value.get
+        compress = zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
             gaps, ids = [], []
             for text in batch.column(2):
                 parts = [get(w) for w in (text.as_py() or b"").split()]
-                at, start, kept, length = [], 0, [], 0
-                for k in [k for k, part in enumerate(parts) if part is None]:
+                missing = [k for k, part in enumerate(parts) if part is None]
+                steps, start, kept = [], 0, []
+                for k in missing:  # each gap comes so many ids after the last one
                     kept.append(b"".join(parts[start:k]))
-                    length += len(kept[-1])
-                    at.append(length // size)
+                    steps.append(len(kept[-1]) // size)
                     start = k + 1
-                gaps.append(np.array(at, "<u4").tobytes())
-                ids.append(b"".join([*kept, *parts[start:]]))
-            yield pa.record_batch({
-                "doc_id": batch.column(0).cast(id_type), "mark": batch.column(1), "at": pa.array(np.full(len(ids), -1, np.int32)),
-                "gaps": pa.array(gaps, pa.binary()), "ids": pa.array(ids, pa.binary())})
+                gaps.append(-1 - len(missing))
+                ids.append(compress(b"".join([np.array(steps, "<u4").tobytes(), *kept, *parts[start:]])))
+            yield pa.record_batch({"doc_id": batch.column(0).cast(id_type), "mark": batch.column(1),
+                                   "at": pa.array(gaps, pa.int32()), "ids": pa.array(ids, pa.binary())})
 
     return run
 
@@ -161,7 +163,6 @@ def _encode_rare(vocabulary: Vocabulary):
             ids = last | dict(zip(new, encode(new)))
             yield pa.record_batch({
                 "doc_id": batch.column(0), "mark": batch.column(1), "at": batch.column(2),
-                "gaps": pa.nulls(len(batch), pa.binary()),
                 "ids": pa.array([ids[w] for w in words], pa.binary()).take(coded.indices)})
             last = {words[-1]: ids[words[-1]]} if words else last
 
@@ -172,25 +173,20 @@ def _assemble(width: str):
     """Put every document's rare words into their gaps; its own row comes before theirs."""
     size = np.dtype(width).itemsize
 
-    def whole(gaps: bytes, ids: bytes, rare: list[bytes]) -> np.ndarray:
-        parts, start = [], 0
-        for at, word in zip((np.frombuffer(gaps, "<u4").astype(np.int64) * size).tolist(), rare):
-            parts += ids[start:at], word
-            start = at
-        return np.frombuffer(b"".join([*parts, ids[start:]]), width).astype(np.int32)
+    def whole(gaps: int, known: bytes, rare: list[bytes]) -> np.ndarray:
+        steps, start = np.frombuffer(known, "<u4", gaps), 4 * gaps
+        parts = []
+        for end, word in zip((start + size * np.cumsum(steps, dtype=np.int64)).tolist(), rare):
+            parts += known[start:end], word
+            start = end
+        return np.frombuffer(b"".join([*parts, known[start:]]), width).astype(np.int32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decompress = zstandard.ZstdDecompressor().decompress
         id_type = pa.int64()
         names: list = []
         found: list[np.ndarray] = []
-        key = gaps = ids = None
-        copies, rare = 0, []
-
-        def flush() -> None:
-            if copies:
-                done = whole(gaps, ids, rare)
-                names.extend([key[0]] * copies)
-                found.extend([done] * copies)
+        key, gaps, known, rare, copies, held = None, 0, b"", [], 0, 0
 
         def made() -> pa.RecordBatch:
             ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
@@ -200,22 +196,29 @@ def _assemble(width: str):
             found.clear()
             return batch
 
-        held = 0
         for batch in batches:
             id_type = batch.column(0).type
-            for doc, mark, at, new_gaps, new_ids in zip(*(c.to_pylist() for c in batch.columns)):
-                if at < 0 and (copies == 0 or (doc, mark) != key or not new_gaps):
-                    flush()
-                    held += len(ids or b"")
-                    if len(names) >= _ROWS or held > 1 << 25:
+            for doc, mark, at, ids in zip(*(c.to_pylist() for c in batch.columns)):
+                if at >= 0:
+                    if at == len(rare):  # copies of a document bring the same words again
+                        rare.append(ids)
+                    continue
+                if (doc, mark) == key:
+                    copies += 1
+                    continue
+                for _ in range(copies):
+                    names.append(key[0])
+                    found.append(whole(gaps, known, rare))
+                    held += len(found[-1])
+                    if len(names) >= _ROWS or held > 1 << 23:
                         yield made()
                         held = 0
-                    key, gaps, ids, copies, rare = (doc, mark), new_gaps, new_ids, 1, []
-                elif at < 0:
-                    copies += 1
-                elif at == len(rare):  # copies of a document bring the same words again
-                    rare.append(new_ids)
-        flush()
+                key, gaps, known, rare, copies = (doc, mark), -1 - at, decompress(ids), [], 1
+        for _ in range(copies):
+            names.append(key[0])
+            found.append(whole(gaps, known, rare))
+            if len(names) >= _ROWS:
+                yield made()
         yield made()
 
     return run
@@ -232,17 +235,15 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, doc_id: str = "doc_id", text
     arrow_type = pa.int64() if id_type.simpleString() == "bigint" else pa.string()
     kind = "bigint" if arrow_type == pa.int64() else "string"
     head = docs.sparkSession.sparkContext.broadcast(frequent_words(docs, vocabulary, text, head_words))
-    texts = docs.select(F.col(doc_id).cast(kind).alias("doc_id"), F.xxhash64(text).alias("mark"),
+    # Ids are expected to tell documents apart; the text's hash does so where they don't.
+    mark = F.when(F.col(doc_id).isNull(), F.xxhash64(text)).otherwise(F.hash(text))
+    texts = docs.select(F.col(doc_id).cast(kind).alias("doc_id"), mark.alias("mark"),
                         F.col(text).cast("binary").alias("text"))
     row = _ROW.format(id=kind)
     known = texts.mapInArrow(_known(head, vocabulary.width, arrow_type), row)
     rare = (texts.mapInArrow(_rare(head, arrow_type), f"doc_id {kind}, mark bigint, at int, word binary")
             .repartition("word").sortWithinPartitions("word").mapInArrow(_encode_rare(vocabulary), row))
-    # Documents without gaps wait for nothing, so that copies of one need not meet.
-    complete = (F.col("at") < 0) & (F.length("gaps") == 0)
-    deal = F.when(complete, F.monotonically_increasing_id()).otherwise(F.xxhash64("doc_id", "mark"))
-    met = (known.withColumn("deal", deal).unionByName(rare.withColumn("deal", F.xxhash64("doc_id", "mark")))
-           .repartition("deal").sortWithinPartitions("doc_id", "mark", "at").drop("deal"))
+    met = known.unionByName(rare).repartition("doc_id", "mark").sortWithinPartitions("doc_id", "mark", "at")
     tokens = met.mapInArrow(_assemble(vocabulary.width), f"doc_id {kind}, ids array<int>")
     return tokens.withColumn("doc_id", F.col("doc_id").cast(id_type))
 
