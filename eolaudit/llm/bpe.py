@@ -1,11 +1,11 @@
-"""Byte-pair encoding of a corpus that runs the merges once for every distinct word.
+"""Byte-pair encoding of a corpus through a table of its distinct words.
 
 White space ends every word for the tokenizers used here, so a text's ids are its
-words' ids in order. Frequent words are counted first, encoded once and sent to
-all tasks; their number is bounded. A document's remaining words are rare. They
-are dealt out by word, encoded where equal ones meet, and joined back to their
-document by position. No word with many occurrences and no text with many copies
-takes that way, since their words are frequent, so no task gets an outsized share.
+words' ids in order. Spark splits and counts the words of all documents, encodes
+each distinct frequent word once and sends the table to all tasks, where every
+word position takes its ids from it. The table's size is bounded. Words too rare
+for it occur about once a task; each task encodes its own, every one once a batch.
+So the documents themselves are never shuffled.
 """
 
 from __future__ import annotations
@@ -19,20 +19,18 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Most frequent words that are sent to every task, at most; each has up to MAX_WORD bytes.
-HEAD_WORDS = 1_000_000
+#: Words in the table, at most; each has up to MAX_WORD bytes.
+TABLE_WORDS = 300_000
 MAX_WORD = 64
-#: A task forgets the words it has seen once when it holds this many.
+#: A counting task forgets the words it has seen once when it holds this many.
 _HELD_WORDS = 250_000
-_ROWS = 10_000
-#: A rare word's number in its document and its ids, or -1 less the number of them and all other ids, compressed.
-_ROW = "doc_id {id}, mark bigint, at int, ids binary"
+#: Words encoded in one call, which bounds what the tokenizer holds.
+_CALL_WORDS = 5_000
 
 
 @lru_cache(maxsize=2)
@@ -59,9 +57,12 @@ class Vocabulary:
 def _encoder(vocabulary: Vocabulary):
     definition, width = vocabulary.definition, vocabulary.width
 
-    def encode(words: list[bytes]) -> list[bytes]:
-        found = _tokenizer(definition.value).encode_batch([w.decode() for w in words], add_special_tokens=False)
-        return [np.array(e.ids, width).tobytes() for e in found]
+    def encode(words: list[bytes]) -> Iterator[bytes]:
+        tokenizer = _tokenizer(definition.value)
+        for at in range(0, len(words), _CALL_WORDS):
+            texts = [w.decode() for w in words[at : at + _CALL_WORDS]]
+            for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+                yield np.array(found.ids, width).tobytes()
 
     return encode
 
@@ -82,7 +83,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield frequent()
 
 
-def frequent_words(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", most: int = HEAD_WORDS) -> dict[bytes, bytes]:
+def frequent_words(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", most: int = TABLE_WORDS) -> dict[bytes, bytes]:
     """Ids of the corpus's most frequent words, `most` at the most.
 
     All words from some number of occurrences on are taken, the lowest of a few
@@ -99,153 +100,33 @@ def frequent_words(docs: DataFrame, vocabulary: Vocabulary, text: str = "text",
                 break
             least = row["step"]
         encode = _encoder(vocabulary)
-        ids = F.arrow_udf(lambda words: pa.array(encode(words.to_pylist()), pa.binary()), "binary")
+        ids = F.arrow_udf(lambda words: pa.array(list(encode(words.to_pylist())), pa.binary()), "binary")
         rows = counts.filter(F.col("step") >= least).select("word", ids("word").alias("ids")).toArrow()
     finally:
         counts.unpersist()
     return dict(zip(rows["word"].to_pylist(), rows["ids"].to_pylist()))
 
 
-def _known(head: Broadcast, width: str, id_type: pa.DataType):
-    """A row for each document: ids of its frequent words, and where rare words are missing."""
-    size = np.dtype(width).itemsize
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        get = head.value.get
-        compress = zstandard.ZstdCompressor(level=1).compress
-        for batch in batches:
-            gaps, ids = [], []
-            for text in batch.column(2):
-                parts = [get(w) for w in (text.as_py() or b"").split()]
-                missing = [k for k, part in enumerate(parts) if part is None]
-                steps, start, kept = [], 0, []
-                for k in missing:  # each gap comes so many ids after the last one
-                    kept.append(b"".join(parts[start:k]))
-                    steps.append(len(kept[-1]) // size)
-                    start = k + 1
-                gaps.append(-1 - len(missing))
-                ids.append(compress(b"".join([np.array(steps, "<u4").tobytes(), *kept, *parts[start:]])))
-            yield pa.record_batch({"doc_id": batch.column(0).cast(id_type), "mark": batch.column(1),
-                                   "at": pa.array(gaps, pa.int32()), "ids": pa.array(ids, pa.binary())})
-
-    return run
-
-
-def _rare(head: Broadcast, id_type: pa.DataType):
-    """A row for each rare word of each document, numbered from 0."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = head.value
-        for batch in batches:
-            rows, at, words = [], [], []
-            for row, text in enumerate(batch.column(2)):
-                rare = [w for w in (text.as_py() or b"").split() if w not in known]
-                rows.extend([row] * len(rare))
-                at.extend(range(len(rare)))
-                words.extend(rare)
-            of = pa.array(rows, pa.int64())
-            yield pa.record_batch({"doc_id": batch.column(0).cast(id_type).take(of), "mark": batch.column(1).take(of),
-                                   "at": pa.array(at, pa.int32()), "word": pa.array(words, pa.binary())})
-
-    return run
-
-
-def _encode_rare(vocabulary: Vocabulary):
-    """Each distinct word's ids; equal words stand together."""
-    encode = _encoder(vocabulary)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last: dict[bytes, bytes] = {}
-        for batch in batches:
-            coded = batch.column(3).dictionary_encode()
-            words = coded.dictionary.to_pylist()
-            new = [w for w in words if w not in last]
-            ids = last | dict(zip(new, encode(new)))
-            yield pa.record_batch({
-                "doc_id": batch.column(0), "mark": batch.column(1), "at": batch.column(2),
-                "ids": pa.array([ids[w] for w in words], pa.binary()).take(coded.indices)})
-            last = {words[-1]: ids[words[-1]]} if words else last
-
-    return run
-
-
-def _assemble(width: str):
-    """Put every document's rare words into their gaps; its own row comes before theirs."""
-    size = np.dtype(width).itemsize
-
-    def whole(gaps: int, known: bytes, rare: list[bytes]) -> np.ndarray:
-        steps, start = np.frombuffer(known, "<u4", gaps), 4 * gaps
-        parts = []
-        for end, word in zip((start + size * np.cumsum(steps, dtype=np.int64)).tolist(), rare):
-            parts += known[start:end], word
-            start = end
-        return np.frombuffer(b"".join([*parts, known[start:]]), width).astype(np.int32)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decompress = zstandard.ZstdDecompressor().decompress
-        id_type = pa.int64()
-        names: list = []
-        found: list[np.ndarray] = []
-        key, gaps, known, rare, copies, held = None, 0, b"", [], 0, 0
-
-        def made() -> pa.RecordBatch:
-            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *found])))
-            batch = pa.record_batch({"doc_id": pa.array(names, id_type), "ids": lists})
-            names.clear()
-            found.clear()
-            return batch
-
-        for batch in batches:
-            id_type = batch.column(0).type
-            for doc, mark, at, ids in zip(*(c.to_pylist() for c in batch.columns)):
-                if at >= 0:
-                    if at == len(rare):  # copies of a document bring the same words again
-                        rare.append(ids)
-                    continue
-                if (doc, mark) == key:
-                    copies += 1
-                    continue
-                for _ in range(copies):
-                    names.append(key[0])
-                    found.append(whole(gaps, known, rare))
-                    held += len(found[-1])
-                    if len(names) >= _ROWS or held > 1 << 23:
-                        yield made()
-                        held = 0
-                key, gaps, known, rare, copies = (doc, mark), -1 - at, decompress(ids), [], 1
-        for _ in range(copies):
-            names.append(key[0])
-            found.append(whole(gaps, known, rare))
-            if len(names) >= _ROWS:
-                yield made()
-        yield made()
-
-    return run
-
-
-def encode(docs: DataFrame, vocabulary: Vocabulary, doc_id: str = "doc_id", text: str = "text",
-           head_words: int = HEAD_WORDS) -> DataFrame:
-    """(doc_id, ids) for every row of docs, ids being what the tokenizer gives for the whole text.
+def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", into: str = "ids",
+           table_words: int = TABLE_WORDS) -> DataFrame:
+    """docs with the tokenizer's ids for the whole text in array column `into`, which is replaced if it exists.
 
     The tokenizer must treat white space as the end of a word and drop it. A null
-    or empty text has no ids. Rows with null or repeated ids each get their own.
+    or empty text has no ids.
     """
-    id_type = docs.schema[doc_id].dataType
-    arrow_type = pa.int64() if id_type.simpleString() == "bigint" else pa.string()
-    kind = "bigint" if arrow_type == pa.int64() else "string"
-    head = docs.sparkSession.sparkContext.broadcast(frequent_words(docs, vocabulary, text, head_words))
-    # Ids are expected to tell documents apart; the text's hash does so where they don't.
-    mark = F.when(F.col(doc_id).isNull(), F.xxhash64(text)).otherwise(F.hash(text))
-    texts = docs.select(F.col(doc_id).cast(kind).alias("doc_id"), mark.alias("mark"),
-                        F.col(text).cast("binary").alias("text"))
-    row = _ROW.format(id=kind)
-    known = texts.mapInArrow(_known(head, vocabulary.width, arrow_type), row)
-    rare = (texts.mapInArrow(_rare(head, arrow_type), f"doc_id {kind}, mark bigint, at int, word binary")
-            .repartition("word").sortWithinPartitions("word").mapInArrow(_encode_rare(vocabulary), row))
-    met = known.unionByName(rare).repartition("doc_id", "mark").sortWithinPartitions("doc_id", "mark", "at")
-    tokens = met.mapInArrow(_assemble(vocabulary.width), f"doc_id {kind}, ids array<int>")
-    return tokens.withColumn("doc_id", F.col("doc_id").cast(id_type))
+    table = docs.sparkSession.sparkContext.broadcast(frequent_words(docs, vocabulary, text, table_words))
+    encode_words, width = _encoder(vocabulary), vocabulary.width
+
+    def run(texts: pa.Array) -> pa.Array:
+        known = table.value
+        rare = list({w for t in texts for w in (t.as_py() or b"").split() if w not in known})
+        own = dict(zip(rare, encode_words(rare)))
+        found = [b"".join([known.get(w) or own.get(w, b"") for w in (t.as_py() or b"").split()]) for t in texts]
+        ends = np.cumsum([0, *map(len, found)]) // np.dtype(width).itemsize
+        ids = np.frombuffer(b"".join(found), width).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))
+
+    return docs.withColumn(into, F.arrow_udf(run, "array<int>")(F.col(text).cast("binary")))
 
 
 def decode(ids: str, vocabulary: Vocabulary) -> F.Column:
