@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Words in the table, at most; each has up to MAX_WORD bytes.
-TABLE_WORDS = 300_000
+TABLE_WORDS = 600_000
 MAX_WORD = 64
 #: A counting task forgets the words it has seen once when it holds this many.
 _HELD_WORDS = 250_000

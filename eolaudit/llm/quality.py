@@ -121,7 +121,7 @@ def limits(measured: DataFrame, lang: str = "lang", source: str = "source", of:
     )
     merged = [F.kll_merge_agg_double(n).alias(n) for n in names]
     by_lang = groups.groupBy("lang").agg(F.sum("n").alias("n"), *merged)
-    overall = groups.agg(F.sum("n").alias("n"), *merged)
+    overall = groups.agg(F.sum("n").alias("n"), *merged).filter("n > 0")
 
     def limit(sketch: F.Column, rule: Rule) -> F.Column:
         median = F.kll_sketch_get_quantile_double(sketch, F.lit(0.5))
