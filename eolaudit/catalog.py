@@ -29,7 +29,6 @@ from eolaudit.plans.outbox import latest_report as _latest_report
 from eolaudit.plans.outbox import report_recipients as _report_recipients
 from eolaudit.sources import delimited
 from eolaudit.sources.contacts import scan_contacts as _scan_contacts
-from eolaudit.session import bounded_broadcast
 from eolaudit.sources.tables import Feeds, read_table
 
 # The report day used when a caller gives none, and the run time on it.
@@ -203,7 +202,7 @@ def report_all_days(spark, root, start: dt.date | None = None, end: dt.date | No
 
     out = out_dir or fresh_dir(spark, "all-days")
     R.write_all_days(cells, out)
-    return spark.read.parquet(out).select(*cells.columns)
+    return spark.read.schema(cells.schema).parquet(out).select(*cells.columns)
 
 
 # ---- operators over every day --------------------------------------------
@@ -500,8 +499,7 @@ def unit_completion_summary(spark, root, cfg: AuditConfig = DEFAULT):
     """Per unit and day: stations, signed stations, late rows, components and checks."""
     a = _all_days(spark, root, cfg)
     v = a.voided.filter(F.col(SERIAL).isNotNull())
-    per_station = v.filter(F.col("work_station_order").isNotNull() & F.col("work_station_description").isNotNull()
-                           ).groupBy(DAY, SERIAL, *STATION_ITEMS).agg(
+    per_station = v.groupBy(DAY, SERIAL, *STATION_ITEMS).agg(
         F.max(F.col("employee_name").isNotNull()).alias("signed"))
     st = per_station.groupBy(DAY, SERIAL).agg(
         F.count(F.lit(1)).alias("stations"), F.count_if("signed").alias("signed"))
@@ -590,7 +588,7 @@ def unit_exception_list(spark, root, cfg: AuditConfig = DEFAULT):
     comp_sheets = [C.SHEET_TRACTOR_COMPONENTS, C.SHEET_CAB_COMPONENTS]
     pinned = a.feeds.pinned_components.select(F.col("component_descp").alias("item"),
                                               F.lit(True).alias("pinned")).distinct()
-    z = zeros.join(bounded_broadcast(pinned, cfg.max_list_rows), "item", "left")
+    z = zeros.join(pinned, "item", "left")
     pin = F.when(F.col("sheet").isin(comp_sheets), F.coalesce(F.col("pinned"), F.lit(False))).otherwise(F.lit(False))
     g = z.groupBy(DAY, "sheet", "unit").agg(
         F.array_sort(F.collect_list(F.struct(pin.alias("p"), F.col("item_order").alias("o"), F.col("item").alias("i")))).alias("_c"))

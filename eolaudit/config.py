@@ -55,7 +55,6 @@ class AuditConfig:
     template_id: id of the message template the outbox renders.
     strict_blanks: treat null component serials and blank employee names as
         missing instead of present.
-    max_list_rows: row bound under which a reference list is broadcast.
     """
 
     gate_order: int = 182
@@ -70,7 +69,6 @@ class AuditConfig:
     subject: str = "Unit End Of Line Report"
     template_id: str = "unit_eol"
     strict_blanks: bool = False
-    max_list_rows: int = 100_000
 
     def default_run_ts(self, report_date: dt.date) -> dt.datetime:
         """The scheduled run time on the report day."""

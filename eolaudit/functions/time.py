@@ -46,5 +46,9 @@ def date_offsets(day) -> tuple[Column, Column, Column]:
 
 
 def format_run_stamp(ts, prefix: str) -> Column:
-    """Run name: prefix plus the time as 'yyyy-MM-dd_HH_mm' (seconds dropped)."""
-    return F.concat(F.lit(prefix), F.date_format(_col(ts), "yyyy-MM-dd_HH_mm"))
+    """Run name: prefix plus the time as 'yyyy-MM-dd_HH_mm' (seconds dropped).
+
+    The parts come from the time's text, so that no session time zone moves them.
+    """
+    text = _col(ts).cast("string")
+    return F.concat(F.lit(prefix), F.regexp_replace(F.substring(text, 1, 16), "[ :]", "_"))

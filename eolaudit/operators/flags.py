@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from eolaudit.config import DEFAULT, AuditConfig
 from eolaudit.functions import family_of, serial_label, str_cast_length
-from eolaudit.session import bounded_broadcast
 
 SERIAL = "unit_serial_number"
 
@@ -25,7 +24,7 @@ def override_display_order(req_comps: DataFrame, pinned_components: DataFrame,
     pins = pinned_components.select(
         F.col("component_descp"), F.col("display_order").alias("_pin_order")
     )
-    df = req_comps.join(bounded_broadcast(pins, cfg.max_list_rows), "component_descp", "left")
+    df = req_comps.join(pins, "component_descp", "left")
     pinned = F.col("_pin_order").isNotNull()
     return df.withColumns({
         "feed_display_order": F.col("display_order"),
@@ -70,7 +69,7 @@ def rank_checks(checklist: DataFrame, check_ranks: DataFrame,
     ranks = check_ranks.select(
         F.col("check_description"), F.col("rank").alias("_rank"), F.col("cab").alias("_cab")
     )
-    df = checklist.join(bounded_broadcast(ranks, cfg.max_list_rows), "check_description", "left")
+    df = checklist.join(ranks, "check_description", "left")
     ranked = F.col("_rank").isNotNull()
     return df.withColumns({
         "feed_item_order": F.col("item_order"),

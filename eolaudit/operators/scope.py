@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from eolaudit.config import DEFAULT, AuditConfig
 from eolaudit.functions import family_of, parse_timestamp
 from eolaudit.functions.time import eol_day
-from eolaudit.session import bounded_broadcast
 
 SERIAL = "unit_serial_number"
 DAY = "report_date"
@@ -36,11 +35,11 @@ def tracked_filter(df: DataFrame, tracked_stations: DataFrame, cfg: AuditConfig
                    col: str = "work_station_description") -> DataFrame:
     """Keep rows whose station text exactly equals a tracked station (case and spaces matter).
 
-    A semi-join against the size-checked broadcast list: rows are never
-    duplicated and the list never reaches the Spark driver.
+    A semi-join, so rows are never duplicated; Spark broadcasts the list by its
+    size on disk.
     """
     stations = tracked_stations.select(F.col("station_description").alias(col))
-    return df.join(bounded_broadcast(stations, cfg.max_list_rows), col, "left_semi")
+    return df.join(stations, col, "left_semi")
 
 
 def scoped_signoffs(unit_status: DataFrame, tracked_stations: DataFrame,

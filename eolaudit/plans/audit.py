@@ -1,8 +1,8 @@
 """The completion audit of a report day or a range of days.
 
 DayAudit builds every intermediate table of the audit lazily from the feeds.
-Nothing runs until a caller acts on a result, and each result is one Spark
-plan that Catalyst optimises as a whole.
+Small aggregates that several results share are written out when they are
+first asked for; everything else waits until a caller acts on a result.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from eolaudit import config as C
 from eolaudit.config import DEFAULT, AuditConfig
 from eolaudit.functions import family_of, serial_label, str_strip
 from eolaudit.operators import flags, matrix, scope
+from eolaudit.session import staged
 from eolaudit.sources.tables import Feeds
 
 DAY, SERIAL = scope.DAY, scope.SERIAL
@@ -40,40 +41,36 @@ class DayAudit:
         self.cut_lineage = cut_lineage
 
     def _cut(self, df: DataFrame) -> DataFrame:
-        """Checkpoint a small aggregate that several plans read.
+        """Write out a small aggregate that several plans read.
 
         The in-scope units and the sparse cells are far smaller than the feeds
         and each is read by several later joins (grid, percentages, sheets);
-        writing them once to the shared checkpoint folder keeps the feeds from
-        being scanned again for every reader and lets a lost executor recover
-        from the files instead of the whole lineage.
+        writing them once to the shared folder keeps the feeds from being scanned
+        again for every reader, lets a lost executor recover from the files, and
+        shows the planner their real size, so that small ones are broadcast.
         """
         if not self.cut_lineage:
             return df
-        from eolaudit.session import checkpoint
-
-        return checkpoint(df)
+        return staged(df)
 
     def materialized(self) -> "DayAudit":
-        """The same audit over checkpointed slices of its days.
+        """The same audit over written-out slices of its days.
 
         The scoped sign-offs (with gate times and late flags) and the component
         and checklist rows of the in-scope units are written once to the shared
-        checkpoint folder; every sheet is then computed from those slices, so
+        folder; every sheet is then computed from those slices, so
         the large feeds are scanned once however many sheets are counted and
         written, and a lost executor recomputes from the slices.
         """
-        from eolaudit.session import checkpoint
-
-        flagged = checkpoint(self.flagged)
+        flagged = staged(self.flagged)
         twin = DayAudit(self.feeds, self.start, self.end, self.cfg, self.cut_lineage)
         twin.__dict__["scoped"] = flagged
         twin.__dict__["flagged"] = flagged
         twin.__dict__["unit_day"] = self.unit_day
         serials = twin.units.select(SERIAL)
-        twin.__dict__["component_rows"] = checkpoint(
+        twin.__dict__["component_rows"] = staged(
             self.component_rows.join(serials, SERIAL, "left_semi"))
-        twin.__dict__["checklist_rows"] = checkpoint(
+        twin.__dict__["checklist_rows"] = staged(
             self.checklist_rows.join(serials, SERIAL, "left_semi"))
         return twin
 
@@ -90,7 +87,7 @@ class DayAudit:
     # ---- sign-offs -------------------------------------------------------
     @cached_property
     def scoped(self) -> DataFrame:
-        """Scoped sign-offs; for a single day they are checkpointed.
+        """Scoped sign-offs; for a single day they are written out.
 
         One day's scoped rows are a small slice of the feed, and both the
         per-unit aggregate and the late flag read them, so writing the slice

@@ -11,14 +11,17 @@ import datetime as dt
 from dataclasses import dataclass
 from typing import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from eolaudit import config as C
 from eolaudit.config import DEFAULT, AuditConfig
 from eolaudit.plans.audit import DAY, DayAudit
 from eolaudit.plans.outbox import latest_report, outbox, report_recipients
+from eolaudit.session import staged
 from eolaudit.sources.contacts import read_contact_lines, write_contacts
 from eolaudit.sources.tables import Feeds
 
@@ -94,31 +97,43 @@ class DailyRun:
         return f"{self.run_dir}/outbox"
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.format("binaryFile").load(path)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e):
+            return False
+        raise
+    return True
+
+
 def write_sheets(spark: SparkSession, audit: DayAudit, run: DailyRun,
                  after_write: Callable[[str], None] | None = None) -> DataFrame:
     """Write each non-empty sheet of the day under the run name, then the manifest.
 
     Each sheet is overwritten as a whole, so a partly written sheet from a
     stopped attempt is replaced. The manifest lists a sheet only after its
-    write finished. Returns the manifest as written (empty when no sheet had
-    rows, in which case nothing was written).
+    write finished. Returns the manifest as written. Empty sheets are not written,
+    except over rows that an earlier attempt of the run left.
     """
     rows = []
     for sheet, df in audit.sheets().items():
-        n = df.count()
+        df = staged(df)
+        n, path = df.count(), run.sheet_path(sheet)
         if n == 0:
+            if _exists(spark, path):
+                df.write.mode("overwrite").parquet(path)
             continue
-        path = run.sheet_path(sheet)
         df.write.mode("overwrite").parquet(path)
         if after_write:
             after_write(path)
         rows.append((run.report_date, run.name, sheet, path, n))
-    if not rows:
+    if not rows and not _exists(spark, run.manifest_path):
         return spark.createDataFrame([], MANIFEST_SCHEMA)
     spark.createDataFrame(rows, MANIFEST_SCHEMA).write.mode("overwrite").parquet(run.manifest_path)
     if after_write:
         after_write(run.manifest_path)
-    return spark.read.parquet(run.manifest_path)
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(run.manifest_path)
 
 
 def daily_unit_eol_report(spark: SparkSession, feeds: Feeds, report_files: DataFrame,
@@ -182,11 +197,10 @@ def report_all_days(feeds: Feeds, start: dt.date | None = None, end: dt.date | N
 def write_all_days(cells: DataFrame, path: str) -> None:
     """Write the daily cells partitioned by report_date.
 
-    The cells are first hashed by (report_date, sheet), so each day folder
-    gets at most one file per sheet instead of one per upstream task and day,
-    and a day with many cells is still written by several tasks.
+    A day's cells are gathered before the write, so its folder gets few files;
+    Spark splits a day with many cells over several tasks.
     """
-    cells.repartition(DAY, "sheet").write.mode("overwrite").partitionBy(DAY).parquet(path)
+    cells.hint("rebalance", DAY).write.mode("overwrite").partitionBy(DAY).parquet(path)
 
 
 class DailyCellStore:
@@ -223,7 +237,7 @@ class DailyCellStore:
         """Replace the days start..end by the cells of those days.
 
         With both bounds given, every day of the range is replaced, including
-        days without cells. Without bounds, the days that have cells are.
+        days without cells. Without bounds, all days are.
         """
         batch = self._next_batch()
         if start is not None and end is not None:
@@ -231,33 +245,39 @@ class DailyCellStore:
             days = self.spark.range((end - start).days + 1).select(
                 F.date_add(F.lit(start), F.col("id").cast("int")).alias(DAY))
         else:
-            days = cells.select(DAY).distinct()
-        keys = [DAY] + (["sheet"] if "sheet" in cells.columns else [])
-        cells.repartition(*keys).withColumn("batch", F.lit(batch)).write.mode("append").partitionBy(
-            "batch", DAY).parquet(self.cells_path)
-        days.withColumn("batch", F.lit(batch)).write.mode("append").partitionBy("batch").parquet(
-            self.days_path)
+            days = cells.select(DAY)
+            if batch > 1:
+                days = days.unionByName(self.spark.read.parquet(self.days_path).select(DAY))
+            days = days.distinct()
+        self._write(cells, days, batch)
         return batch
 
+    def _write(self, cells: DataFrame, days: DataFrame, batch: int) -> None:
+        """Write a batch into its own folders; after a stop, the rerun overwrites them."""
+        cells.hint("rebalance", DAY).write.mode("overwrite").partitionBy(DAY).parquet(f"{self.cells_path}/batch={batch}")
+        days.write.mode("overwrite").parquet(f"{self.days_path}/batch={batch}")
+
     def merge_days(self, cells: DataFrame, days: list, batch: int) -> None:
         """Replace the listed days by `cells` as batch `batch` (a replayed batch overwrites itself).
 
         The list of touched days is bounded by the calendar, not by the data.
         """
-        cells.repartition(DAY).write.mode("overwrite").partitionBy(DAY).parquet(f"{self.cells_path}/batch={batch}")
-        self.spark.createDataFrame([(d,) for d in days], f"{DAY} date").write.mode("overwrite").parquet(
-            f"{self.days_path}/batch={batch}")
+        self._write(cells, self.spark.createDataFrame([(d,) for d in days], f"{DAY} date"), batch)
 
-    def read(self) -> DataFrame:
-        """The current cells: per day, those of the newest batch covering it."""
+    def read(self, schema: T.StructType) -> DataFrame:
+        """The current cells, of the given schema: per day, those of the newest batch covering it."""
+        if not _exists(self.spark, self.days_path):
+            return self.spark.createDataFrame([], schema)
         days = self.spark.read.parquet(self.days_path)
         current = days.groupBy(DAY).agg(F.max("batch").alias("batch"))
-        cells = self.spark.read.parquet(self.cells_path)
-        return cells.join(F.broadcast(current), [DAY, "batch"], "left_semi").drop("batch")
+        stored = T.StructType([*schema, T.StructField("batch", T.IntegerType())])
+        cells = self.spark.read.schema(stored).parquet(self.cells_path)
+        return cells.join(current, [DAY, "batch"], "left_semi").select(*schema.names)
 
 
 def upsert_report_days(store: DailyCellStore, feeds: Feeds, start: dt.date, end: dt.date,
                        cfg: AuditConfig = DEFAULT) -> DataFrame:
     """Recompute the days start..end and merge them into the store; returns the store."""
-    store.merge(report_all_days(feeds, start, end, cfg), start, end)
-    return store.read()
+    cells = report_all_days(feeds, start, end, cfg)
+    store.merge(cells, start, end)
+    return store.read(cells.schema)

@@ -480,8 +480,7 @@ FROM units u
 LEFT JOIN (SELECT report_date, unit_serial_number, count(*) AS stations, count(*) FILTER (WHERE signed) AS signed
            FROM (SELECT report_date, unit_serial_number, work_station_order, work_station_description,
                         bool_or(employee_name IS NOT NULL) AS signed
-                 FROM voided WHERE work_station_order IS NOT NULL AND work_station_description IS NOT NULL
-                 GROUP BY ALL) s GROUP BY ALL) st
+                 FROM voided GROUP BY ALL) s GROUP BY ALL) st
   ON u.report_date = st.report_date AND u.unit_serial_number = st.unit_serial_number
 LEFT JOIN (SELECT report_date, unit_serial_number, count(*) FILTER (WHERE is_late) AS late FROM voided GROUP BY ALL) l
   ON u.report_date = l.report_date AND u.unit_serial_number = l.unit_serial_number

@@ -1,4 +1,4 @@
-"""Session helpers: shared folders and size-checked broadcasts."""
+"""Session helpers: shared folders and staged tables."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 OUTPUT_DIR_CONF = "spark.eolaudit.outputDir"
 
@@ -42,24 +41,6 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-_BOUNDED: dict[tuple[int, int], bool] = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast a reference list only after checking its size.
-
-    The lists (tracked stations, ranked checks, pinned components) are small
-    by nature, but a broadcast must never grow with the data, so the row count
-    is checked first (at most max_rows + 1 rows are counted); beyond the bound
-    the plain frame is returned and the join falls back to a shuffle. The
-    outcome is remembered per plan for the life of the process.
-    """
-    key = (df.semanticHash(), max_rows)
-    if key not in _BOUNDED:
-        _BOUNDED[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _BOUNDED[key] else df
-
-
 def staged(df: DataFrame) -> DataFrame:
     """Write a frame to the shared folder as Parquet and read it back.
 
@@ -72,9 +53,3 @@ def staged(df: DataFrame) -> DataFrame:
     path = f"{shared_dir(df.sparkSession)}/staged-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def checkpoint(df: DataFrame, eager: bool = True) -> DataFrame:
-    """Cut the lineage of a frame into the shared checkpoint folder."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=eager)

@@ -6,6 +6,7 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eolaudit.config import DEFAULT, AuditConfig
 from eolaudit.functions.time import eol_day
@@ -15,6 +16,7 @@ from eolaudit.schemas import UNIT_STATUS
 from eolaudit.sources.tables import Feeds, conform
 
 LANDED_DAY = "eol_day"
+LANDED = T.StructType([*UNIT_STATUS, T.StructField(LANDED_DAY, T.DateType())])
 
 
 class DailyRecompute:
@@ -45,12 +47,12 @@ class DailyRecompute:
     def process(self, rows: DataFrame, batch_id: int) -> None:
         """foreachBatch body: land, find the touched days, recompute and merge them."""
         self.land(rows, batch_id)
-        touched = self.spark.read.parquet(f"{self.landed_path}/batch={batch_id}").select(
+        touched = self.spark.read.schema(LANDED).parquet(f"{self.landed_path}/batch={batch_id}").select(
             F.col(LANDED_DAY).alias(DAY)).filter(F.col(DAY).isNotNull()).distinct()
         days = [r[DAY] for r in touched.collect()]
         if not days:
             return
-        landed = self.spark.read.parquet(self.landed_path)
+        landed = self.spark.read.schema(LANDED).parquet(self.landed_path)
         status = conform(landed.filter(F.col(LANDED_DAY).isin(days)), UNIT_STATUS)
         audit = DayAudit(self.feeds.replace(unit_status=status), min(days), max(days), self.cfg,
                          cut_lineage=False)
@@ -64,4 +66,6 @@ class DailyRecompute:
         return w.start()
 
     def current(self) -> DataFrame:
-        return self.store.read()
+        """The results of every day so far; none if no row has had a usable day."""
+        nothing = self.feeds.replace(unit_status=self.spark.createDataFrame([], UNIT_STATUS))
+        return self.store.read(self.result(DayAudit(nothing, cfg=self.cfg, cut_lineage=False)).schema)

@@ -66,8 +66,8 @@ def test_ingest_counts_add_up(spark, out_dir):
     bad = counts.filter(F.col("loaded") + F.col("quarantined") != F.col("lines")).count()
     assert bad == 0
     for _, (table, schema) in schemas.EXPORT_FEEDS.items():
-        assert spark.read.parquet(f"{out_dir}/{table}").schema == schema
-    loaded = sum(spark.read.parquet(f"{out_dir}/{t}").count() for t, _ in schemas.EXPORT_FEEDS.values())
+        assert spark.read.parquet(f"{out_dir}/{table}.parquet").schema == schema
+    loaded = sum(spark.read.parquet(f"{out_dir}/{t}.parquet").count() for t, _ in schemas.EXPORT_FEEDS.values())
     assert loaded == counts.agg(F.sum("loaded")).first()[0]
 
 
