@@ -30,7 +30,7 @@ SEED = 42
 #: Fingerprints that one shard's tree holds; larger shards are split into such parts.
 TREE_SIZE = 8192
 #: Query and node pairs looked at together, which bounds a task's memory.
-_FRONT = 1 << 20
+_FRONT = 1 << 18
 
 
 def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
