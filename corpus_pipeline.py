@@ -42,8 +42,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with the text they decode to."""
-    vocab = vocabulary(spark)
-    return bpe.encode(docs, vocab).select("doc_id", "ids", bpe.decode("ids", vocab).alias("decoded"))
+    return bpe.encode(docs, vocabulary(spark), decoded="decoded").select("doc_id", "ids", "decoded")
 
 
 STAGES = [

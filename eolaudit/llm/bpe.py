@@ -31,6 +31,8 @@ MAX_WORD = 64
 _HELD_WORDS = 250_000
 #: Words encoded in one call, which bounds what the tokenizer holds.
 _CALL_WORDS = 5_000
+#: Texts decoded in one call, which bounds the pieces held at once.
+_CALL_TEXTS = 256
 
 
 @lru_cache(maxsize=2)
@@ -107,15 +109,31 @@ def frequent_words(docs: DataFrame, vocabulary: Vocabulary, text: str = "text",
     return dict(zip(rows["word"].to_pylist(), rows["ids"].to_pylist()))
 
 
+def _decoder(vocabulary: Vocabulary):
+    shared = vocabulary.pieces
+
+    def join(lists: pa.Array, pieces: pa.Array) -> pa.Array:
+        ends = np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(), dtype=np.int32)))
+        words = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pieces.take(lists.flatten()))
+        return pc.if_else(lists.is_valid(), pc.binary_join(words, " "), None)
+
+    def decode(lists: pa.Array) -> pa.Array:
+        pieces = pa.array(shared.value, pa.string())
+        return pa.concat_arrays([join(lists[at : at + _CALL_TEXTS], pieces) for at in range(0, len(lists) or 1, _CALL_TEXTS)])
+
+    return decode
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", into: str = "ids",
-           table_words: int = TABLE_WORDS) -> DataFrame:
+           decoded: str | None = None, table_words: int = TABLE_WORDS) -> DataFrame:
     """docs with the tokenizer's ids for the whole text in array column `into`, which is replaced if it exists.
 
     The tokenizer must treat white space as the end of a word and drop it. A null
-    or empty text has no ids.
+    or empty text has no ids. With `decoded`, a column of that name gets the text
+    that the ids decode to; this takes one pass where a later decode() takes two.
     """
     table = docs.sparkSession.sparkContext.broadcast(frequent_words(docs, vocabulary, text, table_words))
-    encode_words, width = _encoder(vocabulary), vocabulary.width
+    encode_words, width, read_back = _encoder(vocabulary), vocabulary.width, _decoder(vocabulary)
 
     def run(texts: pa.Array) -> pa.Array:
         known = table.value
@@ -126,7 +144,16 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", into: st
         ids = np.frombuffer(b"".join(found), width).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))
 
-    return docs.withColumn(into, F.arrow_udf(run, "array<int>")(F.col(text).cast("binary")))
+    content = F.col(text).cast("binary")
+    if decoded is None:
+        return docs.withColumn(into, F.arrow_udf(run, "array<int>")(content))
+
+    def run_both(texts: pa.Array) -> pa.Array:
+        ids = run(texts)
+        return pa.StructArray.from_arrays([ids, read_back(ids)], ["ids", "decoded"])
+
+    both = docs.withColumn("__tokens", F.arrow_udf(run_both, "struct<ids:array<int>,decoded:string>")(content))
+    return both.withColumns({into: F.col("__tokens.ids"), decoded: F.col("__tokens.decoded")}).drop("__tokens")
 
 
 def decode(ids: str, vocabulary: Vocabulary) -> F.Column:
@@ -134,12 +161,4 @@ def decode(ids: str, vocabulary: Vocabulary) -> F.Column:
 
     This is how the tokenizer decodes when its file names no decoder. Null gives null.
     """
-    shared = vocabulary.pieces
-
-    def join(lists: pa.Array) -> pa.Array:
-        pieces = pa.array(shared.value, pa.string()).take(lists.flatten())
-        ends = np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(), dtype=np.int32)))
-        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pieces), " ")
-        return pc.if_else(lists.is_valid(), joined, None)
-
-    return F.arrow_udf(join, "string")(F.col(ids))
+    return F.arrow_udf(_decoder(vocabulary), "string")(F.col(ids))

@@ -44,8 +44,8 @@ def vocabulary(spark: SparkSession, tokenizer: str | None = None) -> bpe.Vocabul
 
 def document_tokens(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
     """Number of tokens of each document, with digests of its ids and of the text they decode to."""
-    vocab = vocabulary(spark, tokenizer)
-    tokens = bpe.encode(_table(spark, root, "documents").select("doc_id", "text"), vocab).withColumn("decoded", bpe.decode("ids", vocab))
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    tokens = bpe.encode(docs, vocabulary(spark, tokenizer), decoded="decoded")
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
     return tokens.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                          _digest(ids).alias("ids_sha256"), _digest(F.col("decoded")).alias("decoded_sha256"))
