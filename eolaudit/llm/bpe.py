@@ -4,7 +4,7 @@ White space ends every word for the tokenizers used here, so a text's ids are it
 words' ids in order. Spark splits and counts the words of all documents, encodes
 each distinct frequent word once and sends the table to all tasks, where every
 word position takes its ids from it. The table's size is bounded. Words too rare
-for it occur about once a task; each task encodes its own, every one once a batch.
+for it occur about once a task; each task encodes its own, a few texts at a time.
 So the documents themselves are never shuffled.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -31,8 +31,12 @@ MAX_WORD = 64
 _HELD_WORDS = 250_000
 #: Words encoded in one call, which bounds what the tokenizer holds.
 _CALL_WORDS = 5_000
-#: Texts decoded in one call, which bounds the pieces held at once.
-_CALL_TEXTS = 256
+#: Texts that a task encodes or decodes at once, which bounds the rare words and pieces it holds.
+_CALL_TEXTS = 512
+
+
+def _in_parts(convert: Callable[[pa.Array], pa.Array], rows: pa.Array) -> pa.Array:
+    return pa.concat_arrays([convert(rows[at : at + _CALL_TEXTS]) for at in range(0, len(rows) or 1, _CALL_TEXTS)])
 
 
 @lru_cache(maxsize=2)
@@ -112,15 +116,12 @@ def frequent_words(docs: DataFrame, vocabulary: Vocabulary, text: str = "text",
 def _decoder(vocabulary: Vocabulary):
     shared = vocabulary.pieces
 
-    def join(lists: pa.Array, pieces: pa.Array) -> pa.Array:
+    def decode(lists: pa.Array) -> pa.Array:
+        pieces = pa.array(shared.value, pa.string())
         ends = np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(), dtype=np.int32)))
         words = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pieces.take(lists.flatten()))
         return pc.if_else(lists.is_valid(), pc.binary_join(words, " "), None)
 
-    def decode(lists: pa.Array) -> pa.Array:
-        pieces = pa.array(shared.value, pa.string())
-        return pa.concat_arrays([join(lists[at : at + _CALL_TEXTS], pieces) for at in range(0, len(lists) or 1, _CALL_TEXTS)])
-
     return decode
 
 
@@ -146,13 +147,13 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", into: st
 
     content = F.col(text).cast("binary")
     if decoded is None:
-        return docs.withColumn(into, F.arrow_udf(run, "array<int>")(content))
+        return docs.withColumn(into, F.arrow_udf(lambda texts: _in_parts(run, texts), "array<int>")(content))
 
     def run_both(texts: pa.Array) -> pa.Array:
         ids = run(texts)
         return pa.StructArray.from_arrays([ids, read_back(ids)], ["ids", "decoded"])
 
-    both = docs.withColumn("__tokens", F.arrow_udf(run_both, "struct<ids:array<int>,decoded:string>")(content))
+    both = docs.withColumn("__tokens", F.arrow_udf(lambda texts: _in_parts(run_both, texts), "struct<ids:array<int>,decoded:string>")(content))
     return both.withColumns({into: F.col("__tokens.ids"), decoded: F.col("__tokens.decoded")}).drop("__tokens")
 
 
@@ -161,4 +162,5 @@ def decode(ids: str, vocabulary: Vocabulary) -> F.Column:
 
     This is how the tokenizer decodes when its file names no decoder. Null gives null.
     """
-    return F.arrow_udf(_decoder(vocabulary), "string")(F.col(ids))
+    read_back = _decoder(vocabulary)
+    return F.arrow_udf(lambda lists: _in_parts(read_back, lists), "string")(F.col(ids))
