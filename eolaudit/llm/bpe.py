@@ -4,7 +4,7 @@ White space ends every word for the tokenizers used here, so a text's ids are it
 words' ids in order. Spark splits and counts the words of all documents, encodes
 each distinct frequent word once and sends the table to all tasks, where every
 word position takes its ids from it. The table's size is bounded. Words too rare
-for it occur about once a task; each task encodes its own, a few texts at a time.
+for it occur about once a task; each task encodes its own, a batch at a time.
 So the documents themselves are never shuffled.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from eolaudit.llm.batches import bound_batches
+
 #: Words in the table, at most; each has up to MAX_WORD bytes.
 TABLE_WORDS = 300_000
 MAX_WORD = 64
@@ -31,12 +33,6 @@ MAX_WORD = 64
 _HELD_WORDS = 250_000
 #: Words encoded in one call, which bounds what the tokenizer holds.
 _CALL_WORDS = 5_000
-#: Texts that a task encodes or decodes at once, which bounds the rare words and pieces it holds.
-_CALL_TEXTS = 512
-
-
-def _in_parts(convert: Callable[[pa.Array], pa.Array], rows: pa.Array) -> pa.Array:
-    return pa.concat_arrays([convert(rows[at : at + _CALL_TEXTS]) for at in range(0, len(rows) or 1, _CALL_TEXTS)])
 
 
 @lru_cache(maxsize=2)
@@ -52,6 +48,7 @@ class Vocabulary:
     """A tokenizer file's definition, shared with the tasks as text, so that they need no file."""
 
     def __init__(self, spark: SparkSession, path: str):
+        bound_batches(spark)
         definition = Path(path).read_text(encoding="utf-8")
         tokenizer = _tokenizer(definition)
         self.size = max(tokenizer.get_vocab(with_added_tokens=True).values()) + 1
@@ -147,13 +144,13 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", into: st
 
     content = F.col(text).cast("binary")
     if decoded is None:
-        return docs.withColumn(into, F.arrow_udf(lambda texts: _in_parts(run, texts), "array<int>")(content))
+        return docs.withColumn(into, F.arrow_udf(run, "array<int>")(content))
 
     def run_both(texts: pa.Array) -> pa.Array:
         ids = run(texts)
         return pa.StructArray.from_arrays([ids, read_back(ids)], ["ids", "decoded"])
 
-    both = docs.withColumn("__tokens", F.arrow_udf(lambda texts: _in_parts(run_both, texts), "struct<ids:array<int>,decoded:string>")(content))
+    both = docs.withColumn("__tokens", F.arrow_udf(run_both, "struct<ids:array<int>,decoded:string>")(content))
     return both.withColumns({into: F.col("__tokens.ids"), decoded: F.col("__tokens.decoded")}).drop("__tokens")
 
 
@@ -163,4 +160,4 @@ def decode(ids: str, vocabulary: Vocabulary) -> F.Column:
     This is how the tokenizer decodes when its file names no decoder. Null gives null.
     """
     read_back = _decoder(vocabulary)
-    return F.arrow_udf(lambda lists: _in_parts(read_back, lists), "string")(F.col(ids))
+    return F.arrow_udf(read_back, "string")(F.col(ids))

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eolaudit.llm.batches import bound_batches
 from eolaudit.session import staged
 
 WINDOW = 13
@@ -209,6 +210,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
     empty benchmark hits nothing. A column already named `into` is replaced.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     found = docs.withColumn(into, F.lit(None).cast(FINDINGS))
     for k, items in enumerate(_shards(benchmark, item_id, item_text, shard_words)):
         if k:

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eolaudit.llm.batches import bound_batches
+
 #: Pages that the weights are learned from, at most.
 TRAINING_PAGES = 2000
 
@@ -209,4 +211,5 @@ def extract(html: str, weights: dict[str, float]) -> Column:
 
 def extract_pages(pages: DataFrame, html: str = "html", into: str = "text") -> DataFrame:
     """pages with their main text in column `into`, which is replaced if it exists."""
+    bound_batches(pages.sparkSession)
     return pages.withColumn(into, extract(html, learn_weights(pages, html)))

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eolaudit.llm.batches import bound_batches
 from eolaudit.llm.url_rules import split_url
 from eolaudit.session import staged
 
@@ -85,6 +86,7 @@ def identify(pages: DataFrame, model: WordModel, html: str = "html", url: str =
     is what the words alone say, null if they say nothing. A page without words,
     declaration and address gets the most frequent language of all pages.
     """
+    bound_batches(pages.sparkSession)
     languages = model.languages
     host, _ = split_url(url)
     names = F.array(*map(F.lit, languages))

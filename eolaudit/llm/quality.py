@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eolaudit.llm.batches import bound_batches
 from eolaudit.session import staged
 
 SYMBOLS = b"#*$%&|<>"
@@ -97,6 +98,7 @@ def _measures(texts: pa.Array) -> pa.Array:
 
 def measure(docs: DataFrame, text: str = "text", into: str = "quality") -> DataFrame:
     """docs with the counts of MEASURES in column `into`; a null text counts as empty."""
+    bound_batches(docs.sparkSession)
     return docs.withColumn(into, F.arrow_udf(_measures, MEASURES)(F.col(text).cast("binary")))
 
 

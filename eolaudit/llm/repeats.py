@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eolaudit.llm.batches import bound_batches
 from eolaudit.session import staged
 
 MIN_WORDS = 50
@@ -131,6 +132,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     found to share a part of one. Null texts have no words; documents are told
     apart by their ids, so rows without an id, or with the same, are one document.
     """
+    bound_batches(docs.sparkSession)
     kind = "bigint" if docs.schema[doc_id].dataType.simpleString() in ("bigint", "int") else "string"
     doc_type = pa.int64() if kind == "bigint" else pa.string()
     texts = docs.select(F.col(doc_id).cast(kind).alias("doc_id"), F.col(text).cast("binary").alias("text")).filter("text IS NOT NULL")

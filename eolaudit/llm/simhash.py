@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eolaudit.llm.batches import bound_batches
 from eolaudit.llm.components import components
 from eolaudit.session import staged
 
@@ -188,6 +189,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     share fingerprint 0 and link like others. Rows without an id get one of
     their component, or null if it has none; repeated rows stay repeated.
     """
+    bound_batches(docs.sparkSession)
     prints = staged(docs.select(F.col(doc_id).alias("doc_id"), fingerprint(text, shingle_words).alias("fingerprint")))
     distinct = staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     groups = components(near_links(distinct, max_bits=max_bits)).withColumnRenamed("node", "fingerprint")
