@@ -48,6 +48,11 @@ def densify(cells: DataFrame, group: list[str], items: list[str], unit: str,
     )
 
 
+def grid_sizes(cells: DataFrame, group: list[str], items: list[str], unit: str) -> DataFrame:
+    """Per group: rows of the dense grid, which are its units times its items, without building it."""
+    return cells.groupBy(*group).agg((F.count_distinct(unit) * F.count_distinct(*items)).alias("n_rows"))
+
+
 def row_counts(cells: DataFrame, group: list[str], items: list[str], unit: str,
                complete_value: int = 1, absent_value: int = 1) -> DataFrame:
     """Per group and item: complete cells and all cells of the dense grid.

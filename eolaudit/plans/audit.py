@@ -8,9 +8,9 @@ first asked for; everything else waits until a caller acts on a result.
 from __future__ import annotations
 
 import datetime as dt
-from functools import cached_property
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eolaudit import config as C
@@ -27,6 +27,19 @@ COMPONENT_ITEMS = ["pinned", "display_order", "component_descp"]
 CHECK_ITEMS = ["rank", "check_description"]
 
 
+_SHEETS = {
+    "station": {"tractor": C.SHEET_TRACTOR, "cab": C.SHEET_CAB},
+    "component": {"tractor": C.SHEET_TRACTOR_COMPONENTS, "cab": C.SHEET_CAB_COMPONENTS},
+    "checklist": {"tractor": C.SHEET_TRACTOR_CHECKLIST, "cab": C.SHEET_CAB_CHECKLIST},
+}
+
+
+def _sheet(kind: str) -> Column:
+    """The sheet of a row's family in one kind of matrix."""
+    names = _SHEETS[kind]
+    return F.when(F.col("family") == "tractor", F.lit(names["tractor"])).otherwise(F.lit(names["cab"]))
+
+
 class DayAudit:
     """All tables of the audit for report days start..end (inclusive).
 
@@ -270,17 +283,10 @@ class DayAudit:
         Each matrix family is densified once for both tractors and cabs, so
         the union holds three densify plans, not six.
         """
-        sheet_of = {
-            "station": {"tractor": C.SHEET_TRACTOR, "cab": C.SHEET_CAB},
-            "component": {"tractor": C.SHEET_TRACTOR_COMPONENTS, "cab": C.SHEET_CAB_COMPONENTS},
-            "checklist": {"tractor": C.SHEET_TRACTOR_CHECKLIST, "cab": C.SHEET_CAB_CHECKLIST},
-        }
 
         def long(dense: DataFrame, kind: str, order: str, item: str) -> DataFrame:
-            m = sheet_of[kind]
-            sheet = F.when(F.col("family") == "tractor", F.lit(m["tractor"])).otherwise(F.lit(m["cab"]))
             return dense.select(
-                DAY, sheet.alias("sheet"), F.col(order).alias("item_order"),
+                DAY, _sheet(kind).alias("sheet"), F.col(order).alias("item_order"),
                 F.col(item).alias("item"), "unit", "n",
             )
 
@@ -289,3 +295,11 @@ class DayAudit:
             .unionByName(long(self.component_dense, "component", "display_order", "component_descp"))
             .unionByName(long(self.checklist_dense, "checklist", "rank", "check_description"))
         )
+
+    def matrix_sizes(self) -> DataFrame:
+        """Rows of each of the six matrices per day, counted from the sparse cells."""
+        kinds = [("station", self.station_cells, STATION_ITEMS), ("component", self.component_cells, COMPONENT_ITEMS),
+                 ("checklist", self.checklist_cells, CHECK_ITEMS)]
+        sizes = [matrix.grid_sizes(cells, GROUP, items, "unit").select(DAY, _sheet(kind).alias("sheet"), "n_rows")
+                 for kind, cells, items in kinds]
+        return reduce(DataFrame.unionByName, sizes)

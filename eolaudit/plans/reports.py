@@ -45,10 +45,9 @@ def matrix_exceptions(audit: DayAudit) -> DataFrame:
 def sheet_sizes(audit: DayAudit) -> DataFrame:
     """Row count of each of the seven sheets per report day, in one aggregate.
 
-    Matrix sizes are counted from the long union of the six matrices, so the
-    feeds are read once rather than once per sheet.
+    Matrix sizes come from the sparse cells, so no grid is built to be counted.
     """
-    matrices = audit.matrix_cells().groupBy(DAY, "sheet").agg(F.count(F.lit(1)).alias("n_rows"))
+    matrices = audit.matrix_sizes()
     late = audit.late.groupBy(DAY).agg(F.count(F.lit(1)).alias("n_rows")).withColumn(
         "sheet", F.lit(C.SHEET_LATE))
     return matrices.unionByName(late)
