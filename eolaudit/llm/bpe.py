@@ -27,10 +27,10 @@ from tokenizers import Tokenizer
 from eolaudit.llm.batches import bound_batches
 
 #: Words in the table, at most; each has up to MAX_WORD bytes.
-TABLE_WORDS = 300_000
+TABLE_WORDS = 100_000
 MAX_WORD = 64
 #: A counting task forgets the words it has seen once when it holds this many.
-_HELD_WORDS = 250_000
+_HELD_WORDS = 100_000
 #: Words encoded in one call, which bounds what the tokenizer holds.
 _CALL_WORDS = 5_000
 
