@@ -1,22 +1,20 @@
-"""Passages that stand in several documents, found with a sparse suffix array.
-
-Of every run of WINDOW word groups the one with the least hash is marked, so two
-copies of a passage of MIN_WORDS words mark the same place in it, wherever they
-stand. Only suffixes that start at marks are kept, and of these only those whose
-first words occur elsewhere. They are sorted by the words that follow and then by
-the words before; neighbours in that order share the longest passages. Each is
-compared with its nearest neighbours from other documents word by word, to the
-right and to the left.
+"""Passages that stand in several documents, found by the hashes of their windows.
+
+A passage is shared if a window of MIN_WORDS words stands in two documents. Of
+the word groups in every window the one with the least hash is its mark, so equal
+windows have equal marks. Only marks that occur elsewhere can belong to shared
+windows. The neighbouring windows of one mark form its context; equal contexts are
+counted once, then their windows are compared by hash among those of equal marks.
+Every shared window is found, whatever stands around it and however the rows are
+partitioned.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from zlib import crc32
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eolaudit.llm.batches import bound_batches
@@ -27,139 +25,107 @@ MIN_WORDS = 50
 GROUP = 16
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
+_CONTEXT = {"start": pa.int64(), "context": pa.int64(), "at": pa.int32(), "n": pa.int32()}
+
+
+class Hashes:
+    """Hashes of any stretches of a text's words."""
+
+    def __init__(self, words: list[bytes]):
+        n = len(words)
+        codes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, n)
+        self.up = np.cumprod(np.r_[np.uint64(1), np.full(n, _BASE, np.uint64)])
+        down = np.cumprod(np.r_[np.uint64(1), np.full(n, _INVERSE, np.uint64)])
+        self.sums = np.r_[np.uint64(0), np.cumsum(codes * down[:n])]
 
+    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        hashes = (self.sums[end] - self.sums[start]) * self.up[start]
+        hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+        return hashes ^ (hashes >> np.uint64(29))
 
-def marks(words: list[bytes], min_words: int = MIN_WORDS, group: int = GROUP) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of a text's marks and the hashes of the words there."""
+
+def contexts(words: list[bytes], min_words: int = MIN_WORDS, group: int = GROUP) -> tuple[np.ndarray, ...]:
+    """For each mark of a text: its hash, its context's hash, the first window that has it and their number."""
     n = len(words)
     if n < min_words:
-        return np.empty(0, np.int32), np.empty(0, np.int64)
-    codes = np.fromiter(map(crc32, words), np.uint64, n) + np.uint64(1)
-    up = np.cumprod(np.r_[np.uint64(1), np.full(n - 1, _BASE, np.uint64)])
-    down = np.cumprod(np.r_[np.uint64(1), np.full(n - 1, _INVERSE, np.uint64)])
-    sums = np.r_[np.uint64(0), np.cumsum(codes * down)]
-    hashes = (sums[group:] - sums[:-group]) * up[: n - group + 1]
-    hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    hashes ^= hashes >> np.uint64(29)
-    width = min_words - group + 1
-    least = np.lib.stride_tricks.sliding_window_view(hashes, width).argmin(axis=1)
-    at = np.unique(least + np.arange(len(least)))
-    return at.astype(np.int32), hashes[at].view(np.int64)
-
-
-def _marked(texts: pa.Array) -> pa.Array:
-    rows = []
-    for text in texts:
-        at, start = marks((text.as_py() or b"").split())
-        rows.append([{"at": a, "start": s} for a, s in zip(at.tolist(), start.tolist())])
-    return pa.array(rows, pa.list_(pa.struct([("at", pa.int32()), ("start", pa.int64())])))
-
-
-def _suffixes(texts: pa.Array, places: pa.Array) -> pa.Array:
-    rows = []
-    for text, at in zip(texts, places):
-        words = text.as_py().split()
-        rows.append([{"at": p, "right": b" ".join(words[p : p + MIN_WORDS]),
-                      "left": b" ".join(words[max(0, p - MIN_WORDS + GROUP) : p][::-1])} for p in at.as_py()])
-    return pa.array(rows, pa.list_(pa.struct([("at", pa.int32()), ("right", pa.binary()), ("left", pa.binary())])))
-
-
-def _same(a: list[bytes], b: list[bytes]) -> int:
-    return next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
-
-
-class _Suffix:
-    def __init__(self, row: tuple):
-        self.row = row
-        self.doc, self.at = row[0], row[1]
-        self.right, self.left = row[2].split(), row[3].split()
-
-    def shared(self, other: _Suffix) -> list[tuple]:
-        """This document's span of the passage that both share, if it is long enough."""
-        right, left = _same(self.right, other.right), _same(self.left, other.left)
-        return [(self.doc, self.at - left, self.at + right, other.doc)] if left + right >= MIN_WORDS else []
-
-
-def _compare(doc_type: pa.DataType, edges: bool):
-    """Spans shared by neighbours of one sorted partition.
-
-    With edges, the two outermost rows of different documents at either end come
-    out too, so that neighbours on both sides of a partition's border can meet.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before: _Suffix | None = None
-        same: list[_Suffix] = []  # the latest rows, all of one document
-        outer: list[tuple] = []
-
-        def made(spans: list[tuple], border: list[tuple]) -> pa.RecordBatch:
-            none = [None] * len(spans)
-            columns = list(zip(*spans)) or [()] * 4
-            sides = list(zip(*border)) or [()] * 4
-            gap = [None] * len(border)
-            return pa.record_batch({
-                "doc_id": pa.array([*columns[0], *sides[0]], doc_type), "start": pa.array([*columns[1], *sides[1]], pa.int32()),
-                "end": pa.array([*columns[2], *gap], pa.int32()), "other_id": pa.array([*columns[3], *gap], doc_type),
-                "right": pa.array([*none, *sides[2]], pa.binary()), "left": pa.array([*none, *sides[3]], pa.binary())})
-
-        for batch in batches:
-            spans: list[tuple] = []
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
-                new = _Suffix(row)
-                if same and new.doc != same[-1].doc:
-                    for old in same:
-                        spans += old.shared(new)
-                    before, same = same[-1], []
-                    if len(outer) == 1:
-                        outer.append(row)
-                if not outer:
-                    outer.append(row)
-                if before:
-                    spans += new.shared(before)
-                same.append(new)
-            yield made(spans, [])
-        if edges and same:
-            yield made([], [*outer, *([before.row] if before else []), same[-1].row])
-
-    return run
+        return tuple(np.empty(0, kind.to_pandas_dtype()) for kind in _CONTEXT.values())
+    hashes = Hashes(words)
+    groups = np.arange(n - group + 1)
+    starts = hashes.of(groups, groups + group)
+    least = np.lib.stride_tricks.sliding_window_view(starts, min_words - group + 1).argmin(axis=1)
+    mark, first, count = np.unique(least + np.arange(len(least)), return_index=True, return_counts=True)
+    context = hashes.of(first, first + count + min_words - 1)
+    return starts[mark].view(np.int64), context.view(np.int64), first.astype(np.int32), count.astype(np.int32)
+
+
+def _contexts(texts: pa.Array) -> pa.Array:
+    rows = [contexts((text.as_py() or b"").split()) for text in texts]
+    columns = [pa.array(np.concatenate(c), kind) for c, kind in zip(zip(*rows), _CONTEXT.values())] or [pa.array([], k) for k in _CONTEXT.values()]
+    offsets = np.cumsum([0, *(len(r[0]) for r in rows)])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(columns, names=list(_CONTEXT)))
+
+
+def _windows(texts: pa.Array, places: pa.Array) -> pa.Array:
+    """Of each text, for each of its places, the hashes of the windows there."""
+    counts, windows = [], []
+    for text, held in zip(texts, places):
+        at, n = held.values.field("at").to_numpy(), held.values.field("n").to_numpy()
+        first = np.repeat(at - np.cumsum(n) + n, n) + np.arange(n.sum())
+        windows.append(Hashes(text.as_py().split()).of(first, first + MIN_WORDS).view(np.int64))
+        counts.append(n)
+    ends = np.cumsum(np.concatenate([[0], *counts]))
+    by_place = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(windows or [[]]), pa.int64()))
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, counts)]), pa.int32()), by_place)
 
 
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, start, end, other_id): passages of MIN_WORDS words or more that another document has too.
 
     Positions count words, split at ASCII white space, from 0; end is exclusive.
-    A document's overlapping spans are merged, and other_id is the least document
-    found to share a part of one. Null texts have no words; documents are told
-    apart by their ids, so rows without an id, or with the same, are one document.
+    other_id is the least document that has the passage, or for that document
+    itself the greatest. Spans with different first documents can overlap. Null texts have no words;
+    documents are told apart by their ids, so rows without an id, or with the
+    same, are one document, and no id comes before all others.
     """
     bound_batches(docs.sparkSession)
     kind = "bigint" if docs.schema[doc_id].dataType.simpleString() in ("bigint", "int") else "string"
-    doc_type = pa.int64() if kind == "bigint" else pa.string()
     texts = docs.select(F.col(doc_id).cast(kind).alias("doc_id"), F.col(text).cast("binary").alias("text")).filter("text IS NOT NULL")
-    texts = texts.withColumn("mark", F.xxhash64("text"))
-    marked = F.arrow_udf(_marked, "array<struct<at:int,start:bigint>>")
-    starts = staged(texts.select("doc_id", "mark", F.inline(marked("text"))))
-    # Written out, so that the join below can split the rows of a very common passage.
-    repeated = staged(starts.groupBy("start").count().filter("count > 1").select("start"))
-    places = (starts.join(repeated, "start").groupBy("doc_id", "mark").agg(F.collect_set("at").alias("places"))
-              .select(F.col("doc_id").alias("of_id"), F.col("mark").alias("of_mark"), "places"))
-    suffixes = F.arrow_udf(_suffixes, "array<struct<at:int,right:binary,left:binary>>")
-    kept = (texts.join(places, F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("mark") == F.col("of_mark")))
-            .select("doc_id", F.inline(suffixes("text", "places"))))
-    order = ["right", "left", "doc_id", "at"]
-    schema = f"doc_id {kind}, start int, end int, other_id {kind}, right binary, left binary"
-    found = staged(kept.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compare(doc_type, True), schema))
-    borders = (found.filter("end IS NULL").select("doc_id", F.col("start").alias("at"), "right", "left").distinct()
-               .coalesce(1).sortWithinPartitions(*order).mapInArrow(_compare(doc_type, False), schema))
-    spans = found.filter("end IS NOT NULL").unionByName(borders).groupBy("doc_id").agg(
-        F.array_sort(F.collect_set(F.struct("start", "end", "other_id"))).alias("spans"))
-
-    def merge(done, span):
-        last = F.try_element_at(done, F.lit(-1))
-        joined = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"),
-                          F.least(last["other_id"], span["other_id"]).alias("other_id"))
-        meets = (F.size(done) > 0) & (span["start"] <= last["end"])
-        return F.when(meets, F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(joined))).otherwise(F.concat(done, F.array(span)))
-
-    none = F.array().cast(f"array<struct<start:int,end:int,other_id:{kind}>>")
-    return spans.select(F.col("doc_id").cast(docs.schema[doc_id].dataType), F.inline(F.aggregate("spans", none, merge)))
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    found = F.arrow_udf(_contexts, "array<struct<start:bigint,context:bigint,at:int,n:int>>")
+    marked = staged(texts.select("doc_id", "text_hash", F.inline(found("text"))))
+    # Tables are written out before joins, so that these can split the rows of a very common passage.
+    repeated = staged(marked.groupBy("start").count().filter("count > 1").select("start"))
+    places = staged(marked.join(repeated, "start"))
+
+    none = F.col("doc_id").isNull().alias("none")  # sorts rows without an id last
+    distinct = places.groupBy("start", "context", "n").agg(
+        F.min(F.struct(none, "doc_id", "at", "text_hash")).alias("first"), F.max(F.struct(none, "doc_id")).alias("last"))
+    by_text = distinct.groupBy(F.col("first.doc_id").alias("of_id"), F.col("first.text_hash").alias("of_hash")).agg(
+        F.collect_list(F.struct("start", "context", "first.at", "n", "last")).alias("places"))
+    hashes = F.arrow_udf(_windows, "array<array<bigint>>")
+    held = (texts.join(by_text, F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("text_hash") == F.col("of_hash")))
+            .withColumn("windows", hashes("text", "places"))
+            .select("doc_id", F.inline(F.arrays_zip("places", "windows"))))
+    windows = staged(held.select("doc_id", "places.*", "windows")).select(
+        "doc_id", "start", "context", "at", "last", F.posexplode("windows").alias("k", "window"))
+
+    shared = staged(windows.groupBy("start", "window").agg(
+        F.min(F.struct(none, "doc_id", (F.col("at") + F.col("k")).alias("at"))).alias("first"), F.max("last").alias("last"))
+        .filter(~F.col("first.doc_id").eqNullSafe(F.col("last.doc_id"))))
+    parts = staged(windows.select("start", "context", "k", "window").join(shared, ["start", "window"])
+                   .groupBy("start", "context", F.col("first.doc_id").alias("first_id"), (F.col("first.at") - F.col("k")).alias("first_at"))
+                   .agg(F.min("k").alias("low"), F.max("k").alias("high"), F.max("last").alias("last")))
+    spans = places.select("doc_id", "at", "start", "context").join(parts, ["start", "context"]).select(
+        "doc_id", "first_id", (F.col("first_at") - F.col("at")).alias("shift"), (F.col("at") + F.col("low")).alias("start"),
+        (F.col("at") + F.col("high") + MIN_WORDS).alias("end"), "last")
+
+    # Spans that copy the same stretch of the first document and meet are one.
+    copy = Window.partitionBy("doc_id", "first_id", "shift").orderBy("start")
+    before = F.max("end").over(copy.rowsBetween(Window.unboundedPreceding, -1))
+    apart = spans.withColumn("apart", F.when(F.col("start") <= before, 0).otherwise(1))
+    merged = (apart.withColumn("part", F.sum("apart").over(copy.rowsBetween(Window.unboundedPreceding, 0)))
+              .groupBy("doc_id", "first_id", "shift", "part")
+              .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.max("last").alias("last")))
+    own = F.col("doc_id").eqNullSafe(F.col("first_id"))
+    other = F.when(own, F.col("last.doc_id")).otherwise(F.col("first_id"))
+    return merged.select(F.col("doc_id").cast(docs.schema[doc_id].dataType), "start", "end", other.alias("other_id"))
