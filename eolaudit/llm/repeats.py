@@ -79,11 +79,14 @@ def _windows(texts: pa.Array, places: pa.Array) -> pa.Array:
 
 
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, start, end, other_id): passages of MIN_WORDS words or more that another document has too.
+    """(doc_id, start, end, other_id, passage): passages of MIN_WORDS words or more that another document has too.
 
     Positions count words, split at ASCII white space, from 0; end is exclusive.
-    other_id is the least document that has the passage, or for that document
-    itself the greatest. Spans with different first documents can overlap. Null texts have no words;
+    passage names the first copy, in the document with the least id, as
+    "document:start"; all its copies, whole or in part, have the same. other_id is
+    that document, or for the document itself the greatest that has a part too.
+    So one copy of every passage is left when spans with other_id < doc_id are
+    removed. Spans of different passages can overlap. Null texts have no words;
     documents are told apart by their ids, so rows without an id, or with the
     same, are one document, and no id comes before all others.
     """
@@ -123,9 +126,13 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     copy = Window.partitionBy("doc_id", "first_id", "shift").orderBy("start")
     before = F.max("end").over(copy.rowsBetween(Window.unboundedPreceding, -1))
     apart = spans.withColumn("apart", F.when(F.col("start") <= before, 0).otherwise(1))
-    merged = (apart.withColumn("part", F.sum("apart").over(copy.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = staged(apart.withColumn("part", F.sum("apart").over(copy.rowsBetween(Window.unboundedPreceding, 0)))
               .groupBy("doc_id", "first_id", "shift", "part")
               .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.max("last").alias("last")))
     own = F.col("doc_id").eqNullSafe(F.col("first_id"))
     other = F.when(own, F.col("last.doc_id")).otherwise(F.col("first_id"))
-    return merged.select(F.col("doc_id").cast(docs.schema[doc_id].dataType), "start", "end", other.alias("other_id"))
+    firsts = merged.filter(own & (F.col("shift") == 0)).groupBy(F.col("doc_id").alias("of_id")).agg(F.collect_list("start").alias("firsts"))
+    first = F.array_max(F.filter("firsts", lambda at: at <= F.col("start") + F.col("shift")))
+    return merged.join(firsts, F.col("first_id").eqNullSafe(F.col("of_id"))).select(
+        F.col("doc_id").cast(docs.schema[doc_id].dataType), "start", "end", other.alias("other_id"),
+        F.concat(F.coalesce(F.col("first_id").cast("string"), F.lit("")), F.lit(":"), first).alias("passage"))
