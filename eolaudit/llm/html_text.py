@@ -4,7 +4,9 @@ A page is a sequence of words and tags. Words score above zero where articles
 have them and tags below, with weights learned from pages whose markup says where
 their article is. One pass finds the contiguous stretch with the largest sum. The
 element that holds the stretch is the article; menus, adverts, comments and the
-like inside it are left out.
+like inside it are left out. Elements that are named like these can also be the
+wrapper of a whole page, so each is searched for a stretch of its own, which is
+the article if it far outweighs the rest of the page.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from eolaudit.llm.batches import bound_batches
 
 #: Pages that the weights are learned from, at most.
 TRAINING_PAGES = 2000
+#: What the sum of a stretch counts in an element that is named like a menu, an advert or comments.
+MARKED_SHARE = 0.1
 
 # Comments, elements without readable content, tags (a quoted value may hold `>`), and a tag that the page's end cuts off.
 _MARKUP = re.compile(
@@ -58,21 +62,24 @@ class Page:
     texts: dict[int, tuple[str, int, int]] = field(default_factory=dict)  # by token: text, block, element
     parents: list[int] = field(default_factory=lambda: [-1])
     inside: list[bool] = field(default_factory=list)  # by token: in an element that is marked as the article
+    scopes: list[int] = field(default_factory=list)  # by token: the part of the page that it is searched with
+    boilerplate: list[bool] = field(default_factory=lambda: [False])  # by scope: named like a menu, an advert or comments
 
 
 def parse(html: str) -> Page:
     page = Page()
-    stack = [("body", False, False)]  # name, boilerplate, within the article
+    stack = [("body", 0, False)]  # name, scope, within the article
     elements = [0]
     block, link, skipped, at = 0, False, False, 0
 
     def add_text(text: str) -> None:
-        name, boilerplate, article = stack[-1]
-        if text.strip() and not boilerplate and not skipped:
+        _, scope, article = stack[-1]
+        if text.strip() and not skipped:
             page.texts[len(page.tokens)] = text, block, elements[-1]
             page.tokens.append(("link" if link else "word", len(text.split())))
             page.inside.append(article)
-        elif text and not boilerplate and not skipped and page.texts:
+            page.scopes.append(scope)
+        elif text and not skipped and page.texts:
             last = max(len(page.tokens) - 1, 0)
             if last in page.texts and page.texts[last][1] == block:
                 page.texts[last] = (page.texts[last][0] + text, *page.texts[last][1:])
@@ -91,20 +98,25 @@ def parse(html: str) -> Page:
         if name in INLINE:
             continue
         block, link, skipped = block + 1, False, False
-        _, boilerplate, article = stack[-1]
-        if not boilerplate:
-            page.tokens.append((name, 0))
-            page.inside.append(article)
+        _, scope, article = stack[-1]
+        page.tokens.append((name, 0))
+        page.inside.append(article)
+        page.scopes.append(scope)
         if tag[2]:
             if name in CONTAINERS and name in (names := [s[0] for s in stack[1:]]):
                 keep = len(names) - names[::-1].index(name)
                 del stack[keep:], elements[keep:]
             continue
         marked = name not in MAIN and name != "body" and _is_boilerplate(name, tag[4], article)
+        # An article in a wrapper stands for itself, unless it is one of the comments.
+        freed = name in MAIN and page.boilerplate[scope] and not _is_boilerplate(name, tag[4], True)
         if name in CONTAINERS and name != "body":
             page.parents.append(elements[-1])
             elements.append(len(page.parents) - 1)
-            stack.append((name, boilerplate or marked, article or name in MAIN))
+            if marked or freed:
+                page.boilerplate.append(marked)
+                scope = len(page.boilerplate) - 1
+            stack.append((name, scope, article or name in MAIN))
         else:
             skipped = marked
     add_text(html[at:])
@@ -136,7 +148,9 @@ def learn_weights(pages: DataFrame, html: str = "html", most: int = TRAINING_PAG
         counts: Counter[tuple[str, bool]] = Counter()
         for text in texts:
             page = parse(text.as_py())
-            for (kind, n), inside in zip(page.tokens, page.inside):
+            for (kind, n), inside, scope in zip(page.tokens, page.inside, page.scopes):
+                if page.boilerplate[scope]:
+                    continue
                 counts[kind if kind in WEIGHTS or kind in CONTAINERS or kind in {"p", "li", "h1", "h2", "h3"} else "other", inside] += n or 1
         rows = [[{"kind": k, "inside": i, "n": n} for (k, i), n in counts.items()]]
         kind = pa.list_(pa.struct([("kind", pa.string()), ("inside", pa.bool_()), ("n", pa.int64())]))
@@ -157,24 +171,26 @@ def learn_weights(pages: DataFrame, html: str = "html", most: int = TRAINING_PAG
     return weights | {"word": min(max(odds("word"), 0.5), 3.0), "link": min(max(odds("link"), -3.0), 0.5)}
 
 
-def best_stretch(page: Page, weights: dict[str, float]) -> tuple[int, int]:
-    """First and last token of the contiguous stretch with the largest sum of weights; (0, -1) if none is above 0."""
-    best, found = 0.0, (0, -1)
-    total, start = 0.0, 0
-    for i, (kind, n) in enumerate(page.tokens):
-        total += weights.get(kind, TAG_WEIGHT) * (n or 1)
-        if total <= 0:
-            total, start = 0.0, i + 1
-        elif total > best:
-            best, found = total, (start, i)
+def best_stretch(page: Page, weights: dict[str, float]) -> tuple[int, int, int]:
+    """Scope, first and last token of the stretch of one scope with the largest sum of weights; (0, 0, -1) if none is above 0."""
+    best, found = 0.0, (0, 0, -1)
+    totals, starts = [0.0] * len(page.boilerplate), [0] * len(page.boilerplate)
+    for i, ((kind, n), scope) in enumerate(zip(page.tokens, page.scopes)):
+        if totals[scope] <= 0:
+            totals[scope], starts[scope] = 0.0, i
+        totals[scope] += weights.get(kind, TAG_WEIGHT) * (n or 1)
+        total = totals[scope] * (MARKED_SHARE if page.boilerplate[scope] else 1)
+        if total > best:
+            best, found = total, (scope, starts[scope], i)
     return found
 
 
 def main_text(html: str, weights: dict[str, float] = WEIGHTS) -> str:
     """The article's blocks in page order with an empty line between them."""
     page = parse(html)
-    first, last = best_stretch(page, weights)
-    held = [element for token, (_, _, element) in page.texts.items() if first <= token <= last]
+    scope, first, last = best_stretch(page, weights)
+    texts = {token: text for token, text in page.texts.items() if page.scopes[token] == scope}
+    held = [element for token, (_, _, element) in texts.items() if first <= token <= last]
     if not held:
         return ""
     parents = page.parents
@@ -194,7 +210,7 @@ def main_text(html: str, weights: dict[str, float] = WEIGHTS) -> str:
     for element, parent in enumerate(parents):  # parents come before their children
         within[element] = element == root or parent >= 0 and within[parent]
     blocks: dict[int, list[str]] = {}
-    for text, block, element in page.texts.values():
+    for text, block, element in texts.values():
         if within[element]:
             blocks.setdefault(block, []).append(text)
     return "\n\n".join(filter(None, (" ".join(unescape("".join(parts)).split()) for parts in blocks.values())))

@@ -19,6 +19,17 @@ def test_main_text_leaves_the_rest_out(spark):
     assert html_text.extract_pages(pages.filter("false")).count() == 0
 
 
+def test_main_text_is_found_in_wrappers_named_like_additions():
+    story = " ".join(f"story{i}" for i in range(60))
+    inner = f'<div class="content"><p>{story}</p></div><div class="sidebar">Popular posts to read</div>'
+    for wrapper in ('div class="content-sidebar-wrap"', 'div class="page has-sidebar"', "form"):
+        name = wrapper.split()[0]
+        assert html_text.main_text(f"<body><p>My site</p><{wrapper}>{inner}</{name}><footer>c 2020 by us</footer>") == story
+    article = f'<div class="has-sidebar"><article><p>{story}</p></article><p>More</p></div>'
+    comments = '<div class="comments"><article class="comment"><p>' + "I like this one " * 40 + "</p></article></div>"
+    assert html_text.main_text(f"<body>{article}{comments}") == story
+
+
 def test_urls_are_judged_by_the_longest_rule(spark):
     cases = {
         "http://a.Example.NET/en/x?q": ("a.example.net", "/en/x", "example.net/en/", "allow"),
