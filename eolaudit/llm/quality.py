@@ -10,6 +10,7 @@ documents. The second pass joins the limits to the documents and judges them.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +27,7 @@ MEASURES = "struct<n_words:bigint,word_chars:bigint,n_symbols:bigint,n_dup_lines
 _MEASURES = pa.struct([(name.split(":")[0], pa.int64()) for name in MEASURES[7:-1].split(",")])
 _CAPITALS = bytes(range(65, 91))
 _LETTERS = _CAPITALS + bytes(range(97, 123))
+_ASCII = bytes(range(128))
 
 
 @dataclass(frozen=True)
@@ -75,6 +77,15 @@ def repeated_words(words: list[bytes], size: int = 3) -> int:
     return int(covered.sum())
 
 
+def _letters(text: bytes) -> tuple[int, int]:
+    """Capitals and letters of every script; those of scripts without capitals are letters too."""
+    capitals, letters = len(text) - len(text.translate(None, _CAPITALS)), len(text) - len(text.translate(None, _LETTERS))
+    for char, n in Counter(text.translate(None, _ASCII).decode(errors="replace")).items():
+        capitals += n * char.isupper()
+        letters += n * char.isalpha()
+    return capitals, letters
+
+
 def measure_text(text: bytes) -> tuple[int, ...]:
     """The counts of MEASURES for one UTF-8 text; words are split at ASCII white space."""
     words = text.split()
@@ -85,8 +96,7 @@ def measure_text(text: bytes) -> tuple[int, ...]:
         len(text) - len(text.translate(None, SYMBOLS)),
         len(lines) - len(set(lines)),
         repeated_words(words),
-        len(text) - len(text.translate(None, _CAPITALS)),
-        len(text) - len(text.translate(None, _LETTERS)),
+        *_letters(text),
         len(lines),
     )
 
