@@ -9,12 +9,17 @@ from eolaudit.session import staged
 
 
 def _stars(edges: DataFrame) -> DataFrame:
-    """One round: every node's larger neighbours, then its smaller ones, move to its least neighbour."""
+    """One round: every node's larger neighbours, then its smaller ones, move to its least neighbour.
+
+    The least neighbours are written out before they are joined. Spark can then
+    split the rows of a node with very many links, which it doesn't do while
+    the other side of the join is still an aggregate.
+    """
     both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         edges.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
-    least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    large = both.filter("v > u").join(least, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
-    least = large.groupBy("hi").agg(F.min("lo").alias("m"))
+    least = staged(both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")))
+    large = staged(both.filter("v > u").join(least, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct())
+    least = staged(large.groupBy("hi").agg(F.min("lo").alias("m")))
     moved = large.join(least, "hi").filter("lo != m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
     return moved.unionByName(least.select("hi", F.col("m").alias("lo"))).distinct()
 

@@ -27,8 +27,8 @@ WINDOW = 13
 COVERAGE = 0.05
 SHARD_WORDS = 200_000
 
-FINDINGS = "struct<n_words:bigint,spans:array<struct<start:int,end:int>>,items:array<string>>"
-_SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
+FINDINGS = "struct<n_words:bigint,spans:array<struct<start:int,end:int,from:int,to:int>>,items:array<string>>"
+_SPAN = pa.struct([(name, pa.int32()) for name in ("start", "end", "from", "to")])
 _FINDINGS = pa.struct([("n_words", pa.int64()), ("spans", pa.list_(_SPAN)), ("items", pa.list_(pa.string()))])
 
 # Words are runs of ASCII letters and digits and of all characters beyond ASCII.
@@ -186,17 +186,19 @@ def _finder(spark: SparkSession, index: PassageIndex):
     def findings(texts: pa.Array, before: pa.Array) -> pa.Array:
         out = []
         for text, earlier in zip(texts, before):
-            words = normal_words(text.as_py() or b"")
+            content = text.as_py() or b""
+            words = normal_words(content)
             spans, items = shared.value.find(words)
             if earlier.is_valid:
                 past = earlier.as_py()
                 spans = merge_spans(spans + [(s["start"], s["end"]) for s in past["spans"]])
                 items = items.union(past["items"])
-            out.append({"n_words": len(words), "items": sorted(items),
-                        "spans": [{"start": s, "end": e} for s, e in spans]})
+            places = [m.span() for m in _WORD.finditer(content)] if spans else []
+            out.append({"n_words": len(words), "items": sorted(items), "spans": [
+                {"start": s, "end": e, "from": places[s][0], "to": places[e - 1][1]} for s, e in spans]})
         return pa.array(out, _FINDINGS)
 
-    return findings
+    return findings.asNondeterministic()  # else a filter on the findings would search every text again
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
@@ -204,8 +206,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
                   into: str = "contamination") -> DataFrame:
     """docs with column `into`: word count, spans of hit words, and the items hit.
 
-    Spans count words from 0 and end before `end`; items are ids as text, in
-    text order. A null or empty text has no words and no hits, items without a
+    Spans count words from 0 and end before `end`; `from` and `to` are the same
+    places in bytes of UTF-8. Items are ids as text, in text order. A null or empty text has no words and no hits, items without a
     text are ignored, items without an id hit words but are not listed, and an
     empty benchmark hits nothing. A column already named `into` is replaced.
     """
@@ -231,20 +233,17 @@ def is_contaminated(findings: str = "contamination", coverage: float = COVERAGE)
     return (hits > 0) & (hits >= F.col(f"{findings}.n_words") * F.lit(coverage).cast("decimal(9,6)"))
 
 
-def _without_spans(texts: pa.Array, found: pa.Array) -> pa.Array:
-    out = []
-    for text, findings in zip(texts, found):
-        spans = findings.as_py()["spans"]
-        if not spans:  # the caller keeps such a text as it is
-            out.append(None)
-            continue
-        content, kept, at = text.as_py(), [], 0
-        words = [m.span() for m in _WORD.finditer(content)]
-        for span in spans:
-            kept.append(content[at : words[span["start"]][0]])
-            at = words[span["end"] - 1][1]
-        out.append(b"".join([*kept, content[at:]]).decode())
-    return pa.array(out, pa.string())
+def _without_spans(text: F.Column, spans: F.Column) -> F.Column:
+    """A text without its spans, cut by their places in bytes."""
+    content = text.cast("binary")
+
+    def cut(done: F.Column, span: F.Column) -> F.Column:
+        gap = F.substring(content, done["at"] + 1, span["from"] - done["at"])
+        return F.struct(span["to"].alias("at"), F.concat(done["kept"], gap).alias("kept"))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit(b"").alias("kept"))
+    return F.aggregate(spans, start, cut, lambda done: F.concat(
+        done["kept"], F.substring(content, done["at"] + 1, F.octet_length(content)))).cast("string")
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, text: str = "text", coverage: float = COVERAGE,
@@ -258,6 +257,6 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, text: str = "text", cov
     into = "__contamination"
     found = find_passages(docs, benchmark, text, into=into, **options)
     clean = found.filter(~is_contaminated(into, coverage))
-    cut = F.when(F.size(f"{into}.spans") > 0,
-                 F.arrow_udf(_without_spans, "string")(F.col(text).cast("binary"), F.col(into)))
-    return clean.withColumn(text, F.coalesce(cut, F.col(text))).drop(into)
+    spans = F.col(f"{into}.spans")
+    return clean.withColumn(text, F.when(F.size(spans) > 0, _without_spans(F.col(text), spans))
+                            .otherwise(F.col(text))).drop(into)

@@ -107,9 +107,13 @@ def _measures(texts: pa.Array) -> pa.Array:
 
 
 def measure(docs: DataFrame, text: str = "text", into: str = "quality") -> DataFrame:
-    """docs with the counts of MEASURES in column `into`; a null text counts as empty."""
+    """docs with the counts of MEASURES in column `into`; a null text counts as empty.
+
+    Spark is told not to repeat the function, or a filter on the counts would
+    move below it and measure every text a second time.
+    """
     bound_batches(docs.sparkSession)
-    return docs.withColumn(into, F.arrow_udf(_measures, MEASURES)(F.col(text).cast("binary")))
+    return docs.withColumn(into, F.arrow_udf(_measures, MEASURES).asNondeterministic()(F.col(text).cast("binary")))
 
 
 def _share(rule: Rule, of: str) -> F.Column:

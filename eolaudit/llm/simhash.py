@@ -180,6 +180,22 @@ def near_links(prints: DataFrame, column: str = "fingerprint", max_bits: int = M
     return split.repartition(*order).sortWithinPartitions(*order).mapInArrow(_links(max_bits), "a bigint, b bigint")
 
 
+def _grouped(docs: DataFrame, doc_id: str, text: str, shingle_words: int, max_bits: int) -> DataFrame:
+    """(doc_id, text_hash, fingerprint, component_id) for every row of docs."""
+    bound_batches(docs.sparkSession)
+    prints = staged(docs.select(F.col(doc_id).alias("doc_id"), F.hash(text).alias("text_hash"),
+                                fingerprint(text, shingle_words).alias("fingerprint")))
+    distinct = staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    groups = components(near_links(distinct, max_bits=max_bits)).withColumnRenamed("node", "fingerprint")
+    members = staged(groups.join(distinct, "fingerprint"))
+    least = staged(members.groupBy("root").agg(F.min("first_id").alias("least_id")))
+    merged = members.join(least, "root").select("fingerprint", "least_id")
+    # Written out, so that Spark can split the rows of a very common fingerprint when it joins them.
+    table = staged(distinct.join(merged, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("least_id", "first_id").alias("component_id")))
+    return prints.join(table, "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of docs.
@@ -189,20 +205,17 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     share fingerprint 0 and link like others. Rows without an id get one of
     their component, or null if it has none; repeated rows stay repeated.
     """
-    bound_batches(docs.sparkSession)
-    prints = staged(docs.select(F.col(doc_id).alias("doc_id"), fingerprint(text, shingle_words).alias("fingerprint")))
-    distinct = staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    groups = components(near_links(distinct, max_bits=max_bits)).withColumnRenamed("node", "fingerprint")
-    members = groups.join(distinct, "fingerprint")
-    least = members.groupBy("root").agg(F.min("first_id").alias("least_id"))
-    merged = members.join(least, "root").select("fingerprint", "least_id")
-    table = distinct.join(merged, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("least_id", "first_id").alias("component_id"))
-    return prints.join(table, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _grouped(docs, doc_id, text, shingle_words, max_bits).select("doc_id", "fingerprint", "component_id")
+
 
+def keep_one(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+             shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """docs with only the least id of each group of near-duplicates.
 
-def keep_one(docs: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
-    """docs with only the least id of each group of near-duplicates; rows without an id stay."""
-    found = near_duplicates(docs, doc_id, **options)
-    others = staged(found.filter("doc_id != component_id").select(F.col("doc_id").alias("__other")).distinct())
-    return docs.join(others, docs[doc_id] == others["__other"], "left_anti")
+    Rows without an id stay. An id that stands on several texts goes only with
+    those of them that repeat another document.
+    """
+    found = _grouped(docs, doc_id, text, shingle_words, max_bits)
+    others = staged(found.filter("doc_id != component_id").select(
+        F.col("doc_id").alias("__other"), F.col("text_hash").alias("__hash")).distinct())
+    return docs.join(others, (docs[doc_id] == others["__other"]) & (F.hash(docs[text]) == others["__hash"]), "left_anti")
