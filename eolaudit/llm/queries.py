@@ -13,7 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eolaudit.llm import bpe, chat, decontaminate, html_text, language, quality, repeats, secrets, simhash, url_rules
+from eolaudit.llm import (bpe, chat, collocations, decontaminate, html_text, language, licenses, quality, repeats, secrets,
+                          simhash, url_rules)
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -115,3 +116,24 @@ def main_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of each web page and its length."""
     pages = html_text.extract_pages(_table(spark, root, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Which licences each document names or quotes, and where the names stand."""
+    found = licenses.find_licenses(_table(spark, root, "documents").select("doc_id", "text"))
+    named = F.filter("licenses.hits", lambda h: h["named"])
+
+    def labels(hits: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(hits, lambda h: h["label"]))), ",")
+
+    starts = F.transform(named, lambda h: h["start"].cast("bigint"))
+    shares = F.transform("licenses.hits", lambda h: h["share"])
+    return found.select("doc_id", "licenses.n_words", F.size(named).cast("bigint").alias("n_base"),
+                        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+                        labels(named).alias("base_labels"), labels(F.col("licenses.hits")).alias("labels"),
+                        F.coalesce(F.array_max(shares), F.lit(0.0)).alias("score"))
+
+
+def common_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The strongest phrases of two or three words in each language's documents."""
+    return collocations.collocations(_table(spark, root, "documents"))
