@@ -9,6 +9,8 @@ read the whole feeds.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +25,12 @@ from eolaudit.functions import (
 from eolaudit.functions.time import eol_day
 from eolaudit.operators import flags as FL
 from eolaudit.operators import scope
+from eolaudit.operators.order import numbered
+from eolaudit.operators.traceability import serial_duplicates
+from eolaudit.plans import followup
 from eolaudit.plans import reports as R
 from eolaudit.plans.audit import DAY, SERIAL, STATION_ITEMS, DayAudit
+from eolaudit.plans.outbox import OUTBOX_SCHEMA
 from eolaudit.plans.outbox import latest_report as _latest_report
 from eolaudit.plans.outbox import report_recipients as _report_recipients
 from eolaudit.sources import delimited
@@ -43,8 +49,18 @@ def _feeds(spark: SparkSession, root: str) -> Feeds:
     return Feeds.load(spark, root)
 
 
-def _day_audit(spark, root, day, cfg=DEFAULT) -> DayAudit:
-    return DayAudit.for_day(_feeds(spark, root), day, cfg)
+#: Sign-off columns that decide which units a day covers and when they passed the gate.
+UNIT_COLUMNS = (SERIAL, "unit_end_of_line_date", *STATION_ITEMS, "validation_date")
+#: With these the station sheets can be counted too.
+SHEET_COLUMNS = (*UNIT_COLUMNS, "employee_clock_number", "employee_name")
+
+
+def _day_audit(spark, root, day, cfg=DEFAULT, columns: tuple[str, ...] | None = None) -> DayAudit:
+    """The audit of a day, whose sign-offs carry only the given columns, so that only these are read."""
+    feeds = _feeds(spark, root)
+    if columns:
+        feeds = feeds.replace(unit_status=feeds.unit_status.select(*columns))
+    return DayAudit.for_day(feeds, day, cfg)
 
 
 def _all_days(spark, root, cfg=DEFAULT) -> DayAudit:
@@ -163,7 +179,7 @@ def feed_row_counts(spark, root):
 
 def report_has_data(spark, root, day: dt.date = REPORT_DAY, cfg: AuditConfig = DEFAULT):
     """Sizes of the day's seven sheets and whether the run writes and mails anything."""
-    return R.report_has_data(spark, _day_audit(spark, root, day, cfg), day)
+    return R.report_has_data(spark, _day_audit(spark, root, day, cfg, SHEET_COLUMNS), day)
 
 
 def latest_report(spark, root, prefix: str = DEFAULT.run_prefix):
@@ -210,7 +226,7 @@ def report_all_days(spark, root, start: dt.date | None = None, end: dt.date | No
 def crosstab_count(spark, root, cfg: AuditConfig = DEFAULT):
     """Sparse tractor station crosstab of every day: named sign-offs per station and unit."""
     a = _all_days(spark, root, cfg)
-    return a.station_cells.filter(F.col("family") == "tractor").select(DAY, *STATION_ITEMS, "unit", "n")
+    return a.counted_station_cells().filter(F.col("family") == "tractor").select(DAY, *STATION_ITEMS, "unit", "n")
 
 
 def fill_absent_cells(spark, root, cfg: AuditConfig = DEFAULT):
@@ -246,17 +262,19 @@ def lookup_with_fallback(spark, root, cfg: AuditConfig = DEFAULT):
 def override_display_order(spark, root, cfg: AuditConfig = DEFAULT):
     """Pinned display order of each (component, feed order) pair and its sort position.
 
-    The position ranks the distinct sort keys of the component catalogue, a
-    table bounded by the number of component types, not by the units.
+    Pairs with the same new order share a position.
     """
     f = _feeds(spark, root)
     pairs = f.req_comps.select("component_descp", "display_order").distinct()
     o = FL.override_display_order(pairs, f.pinned_components, cfg)
-    w = Window.orderBy(F.col("pinned").asc(), F.col("display_order").asc_nulls_last(),
-                       F.col("component_descp").asc_nulls_last())
-    return o.select(
+    keys = ["pinned", "display_order", "component_descp"]
+    order = [F.asc_nulls_last(k) for k in keys]
+    places = numbered(o.select(*keys).distinct(), order, "sort_position").select(
+        *[F.col(k).alias(f"_{k}") for k in keys], "sort_position")
+    same = reduce(and_, [o[k].eqNullSafe(places[f"_{k}"]) for k in keys])
+    return o.join(places, same).select(
         "component_descp", F.col("feed_display_order").alias("display_order"), "pinned",
-        F.col("display_order").alias("new_order"), F.dense_rank().over(w).cast("int").alias("sort_position"))
+        F.col("display_order").alias("new_order"), F.col("sort_position").cast("int").alias("sort_position"))
 
 
 def semi_join_units(spark, root, cfg: AuditConfig = DEFAULT):
@@ -325,12 +343,12 @@ def scoped_signoffs(spark, root, day: dt.date = REPORT_DAY, cfg: AuditConfig = D
 
 def in_scope_units(spark, root, day: dt.date = REPORT_DAY, cfg: AuditConfig = DEFAULT):
     """Distinct full serials of the day's scoped sign-offs, with family and row count."""
-    return _day_audit(spark, root, day, cfg).units.select(DAY, SERIAL, "family", "n_rows")
+    return _day_audit(spark, root, day, cfg, UNIT_COLUMNS).units.select(DAY, SERIAL, "family", "n_rows")
 
 
 def gate_timestamp(spark, root, day: dt.date = REPORT_DAY, cfg: AuditConfig = DEFAULT):
     """Latest roll-off gate sign-off time per in-scope unit of the day."""
-    return _day_audit(spark, root, day, cfg).gates.select(DAY, SERIAL, "gate_time", "n_gate_rows")
+    return _day_audit(spark, root, day, cfg, UNIT_COLUMNS).gates.select(DAY, SERIAL, "gate_time", "n_gate_rows")
 
 
 def voided_signoffs(spark, root, day: dt.date = REPORT_DAY, cfg: AuditConfig = DEFAULT):
@@ -342,51 +360,51 @@ def voided_signoffs(spark, root, day: dt.date = REPORT_DAY, cfg: AuditConfig = D
 
 def component_flags(spark, root, day: dt.date = REPORT_DAY, cfg: AuditConfig = DEFAULT):
     """The day's component rows with pinned order, serial length and presence flag."""
-    return _day_audit(spark, root, day, cfg).component_flags.select(
+    return _day_audit(spark, root, day, cfg, UNIT_COLUMNS).component_flags.select(
         DAY, SERIAL, "family", "unit", "component_descp", "display_order", "pinned",
         "serial_length", "present")
 
 
 def checklist_flags(spark, root, day: dt.date = REPORT_DAY, cfg: AuditConfig = DEFAULT):
     """The day's checklist rows with rank, list membership and pass flag."""
-    return _day_audit(spark, root, day, cfg).checklist_flags.select(
+    return _day_audit(spark, root, day, cfg, UNIT_COLUMNS).checklist_flags.select(
         DAY, SERIAL, "family", "unit", "check_description", "item_order", "ranked", "cab_listed",
         "status", "passed")
 
 
 def tractor_station_matrix(spark, root, day: dt.date = REPORT_DAY, cfg: AuditConfig = DEFAULT):
     """Tractor sheet: valid sign-offs per tracked station and unit, with completion percentage."""
-    return _day_audit(spark, root, day, cfg).tractor_station_matrix()
+    return _day_audit(spark, root, day, cfg, SHEET_COLUMNS).tractor_station_matrix()
 
 
 def cab_station_matrix(spark, root, day: dt.date = REPORT_DAY, cfg: AuditConfig = DEFAULT):
     """Cab sheet: valid sign-offs per tracked station and cab unit."""
-    return _day_audit(spark, root, day, cfg).cab_station_matrix()
+    return _day_audit(spark, root, day, cfg, SHEET_COLUMNS).cab_station_matrix()
 
 
 def tractor_component_matrix(spark, root, day: dt.date = REPORT_DAY, cfg: AuditConfig = DEFAULT):
     """Tractor required-components sheet: recorded serials per component and unit."""
-    return _day_audit(spark, root, day, cfg).component_matrix("tractor")
+    return _day_audit(spark, root, day, cfg, UNIT_COLUMNS).component_matrix("tractor")
 
 
 def cab_component_matrix(spark, root, day: dt.date = REPORT_DAY, cfg: AuditConfig = DEFAULT):
     """Cab required-components sheet."""
-    return _day_audit(spark, root, day, cfg).component_matrix("cab")
+    return _day_audit(spark, root, day, cfg, UNIT_COLUMNS).component_matrix("cab")
 
 
 def tractor_checklist_matrix(spark, root, day: dt.date = REPORT_DAY, cfg: AuditConfig = DEFAULT):
     """Tractor checklist sheet: passed checks per ranked check and unit."""
-    return _day_audit(spark, root, day, cfg).checklist_matrix("tractor")
+    return _day_audit(spark, root, day, cfg, UNIT_COLUMNS).checklist_matrix("tractor")
 
 
 def cab_checklist_matrix(spark, root, day: dt.date = REPORT_DAY, cfg: AuditConfig = DEFAULT):
     """Cab checklist sheet: passed cab checks per ranked cab check and unit."""
-    return _day_audit(spark, root, day, cfg).checklist_matrix("cab")
+    return _day_audit(spark, root, day, cfg, UNIT_COLUMNS).checklist_matrix("cab")
 
 
 def cab_checklist_rows(spark, root, day: dt.date = REPORT_DAY, cfg: AuditConfig = DEFAULT):
     """Cab checklist rows as the original workbook wrote them, nulls replaced by 1."""
-    return _day_audit(spark, root, day, cfg).cab_checklist_rows()
+    return _day_audit(spark, root, day, cfg, UNIT_COLUMNS).cab_checklist_rows()
 
 
 def late_signoffs(spark, root, day: dt.date = REPORT_DAY, cfg: AuditConfig = DEFAULT):
@@ -395,39 +413,32 @@ def late_signoffs(spark, root, day: dt.date = REPORT_DAY, cfg: AuditConfig = DEF
 
 
 def sort_by_sequence(spark, root, day: dt.date = REPORT_DAY, cfg: AuditConfig = DEFAULT):
-    """The day's late sign-offs with their position in build-sequence order.
-
-    The ordering window covers one day's late rows only.
-    """
+    """The day's late sign-offs with their position in build-sequence order."""
     late = _day_audit(spark, root, day, cfg).late
-    w = Window.partitionBy(DAY).orderBy(F.col("sequence").asc_nulls_last(), F.col(SERIAL).asc_nulls_last(),
-                                        F.col("validation_time").asc_nulls_last())
-    return late.select(DAY, F.row_number().over(w).cast("bigint").alias("position"), "sequence", SERIAL,
-                       "work_station_description", "validation_time")
+    order = [F.asc_nulls_last(c) for c in ("sequence", SERIAL, "validation_time")]
+    return numbered(late, order).select(DAY, "position", "sequence", SERIAL, "work_station_description", "validation_time")
 
 
 def sort_matrix_axes(spark, root, day: dt.date = REPORT_DAY, cfg: AuditConfig = DEFAULT):
     """Display positions of the tractor component sheet's rows and unit columns."""
-    m = _day_audit(spark, root, day, cfg).component_matrix("tractor")
-    rows = m.select(DAY, "pinned", "display_order", "component_descp").distinct()
-    wr = Window.partitionBy(DAY).orderBy("pinned", "display_order", "component_descp")
-    rows = rows.select(DAY, F.lit("row").alias("axis"), F.col("display_order").alias("item_order"),
-                       F.col("component_descp").alias("item"), F.row_number().over(wr).cast("int").alias("position"))
-    cols = m.select(DAY, "unit").distinct()
-    wc = Window.partitionBy(DAY).orderBy("unit")
-    cols = cols.select(DAY, F.lit("column").alias("axis"), F.lit(None).cast("int").alias("item_order"),
-                       F.col("unit").alias("item"), F.row_number().over(wc).cast("int").alias("position"))
-    return rows.unionByName(cols)
+    cells = _day_audit(spark, root, day, cfg, UNIT_COLUMNS).component_cells.filter(F.col("family") == "tractor")
+    keys = ["pinned", "display_order", "component_descp"]
+    rows = numbered(cells.select(DAY, *keys).distinct(), [F.asc(k) for k in keys])
+    cols = numbered(cells.select(DAY, "unit").distinct(), [F.asc("unit")])
+    place = F.col("position").cast("int").alias("position")
+    rows = rows.select(DAY, F.lit("row").alias("axis"), F.col("display_order").alias("item_order"), F.col("component_descp").alias("item"), place)
+    return rows.unionByName(cols.select(
+        DAY, F.lit("column").alias("axis"), F.lit(None).cast("int").alias("item_order"), F.col("unit").alias("item"), place))
 
 
 def matrix_exceptions(spark, root, day: dt.date = REPORT_DAY, cfg: AuditConfig = DEFAULT):
     """Every zero cell of the day's six matrices and every zero Tractor percentage."""
-    return R.matrix_exceptions(_day_audit(spark, root, day, cfg))
+    return R.matrix_exceptions(_day_audit(spark, root, day, cfg, SHEET_COLUMNS))
 
 
 def station_matrix_wide(spark, root, day: dt.date = REPORT_DAY, cfg: AuditConfig = DEFAULT):
     """Tractor sheet in presentation form: a row per station with a unit-to-cell map."""
-    m = _day_audit(spark, root, day, cfg).tractor_station_matrix()
+    m = _day_audit(spark, root, day, cfg, SHEET_COLUMNS).tractor_station_matrix()
     return m.groupBy(DAY, *STATION_ITEMS).agg(
         F.first("pct").alias("pct"),
         F.map_from_entries(F.collect_list(F.struct("unit", "n"))).alias("cells"))
@@ -483,7 +494,7 @@ def units_without_gate(spark, root, cfg: AuditConfig = DEFAULT):
 
 def repeated_signoffs(spark, root, cfg: AuditConfig = DEFAULT):
     """Station cells signed more than once on a day (both sheets)."""
-    c = _all_days(spark, root, cfg).station_cells.filter(F.col("n") > 1)
+    c = _all_days(spark, root, cfg).counted_station_cells().filter(F.col("n") > 1)
     sheet = F.when(F.col("family") == "tractor", F.lit(C.SHEET_TRACTOR)).otherwise(F.lit(C.SHEET_CAB))
     return c.select(DAY, sheet.alias("sheet"), *STATION_ITEMS, "unit", "n")
 
@@ -615,12 +626,7 @@ def recipient_duplicates(spark, root, cfg: AuditConfig = DEFAULT):
 
 def daily_family_counts(spark, root, cfg: AuditConfig = DEFAULT):
     """Per day: in-scope tractors and cabs and their scoped rows."""
-    u = _all_days(spark, root, cfg).units
-    t, c = F.col("family") == "tractor", F.col("family") == "cab"
-    return u.groupBy(DAY).agg(
-        F.count_if(t).alias("tractors"), F.count_if(c).alias("cabs"),
-        F.coalesce(F.sum(F.when(t, F.col("n_rows"))), F.lit(0)).cast("bigint").alias("tractor_rows"),
-        F.coalesce(F.sum(F.when(c, F.col("n_rows"))), F.lit(0)).cast("bigint").alias("cab_rows"))
+    return scope.family_counts(_all_days(spark, root, cfg).scoped, cfg)
 
 
 def station_signoff_hours(spark, root, cfg: AuditConfig = DEFAULT):
@@ -644,6 +650,45 @@ def restamped_units(spark, root, cfg: AuditConfig = DEFAULT):
         SERIAL, "days", "n_days", "rows")
 
 
+# ---- follow-up beyond one day's sheets -------------------------------------
+
+def changed_after_run(spark, root, cfg: AuditConfig = DEFAULT):
+    """Station cells that each day's scheduled run showed differently from the closed day."""
+    return followup.changed_after_run(_all_days(spark, root, cfg))
+
+
+def station_zero_streaks(spark, root, cfg: AuditConfig = DEFAULT):
+    """Runs of a station's successive report days with a missing sign-off."""
+    return followup.station_zero_streaks(_all_days(spark, root, cfg))
+
+
+def signoff_order_violations(spark, root, cfg: AuditConfig = DEFAULT):
+    """Sign-offs made after the unit was signed at a station further down the line."""
+    return followup.order_violations(_all_days(spark, root, cfg))
+
+
+def station_wait_times(spark, root, cfg: AuditConfig = DEFAULT):
+    """How long units wait for each station's sign-off after their previous one, per month."""
+    return followup.station_wait_times(_all_days(spark, root, cfg))
+
+
+def simultaneous_signoffs(spark, root):
+    """Employees who signed two stations or more within the same minute."""
+    f = _feeds(spark, root)
+    return followup.simultaneous_signoffs(f.unit_status, f.tracked_stations)
+
+
+def component_serial_duplicates(spark, root):
+    """Recorded component serials that stand on two units or more, rework included."""
+    both = read_table(spark, root, "req_comps").unionByName(read_table(spark, root, "rework_comps"))
+    return serial_duplicates(both)
+
+
+def open_component_findings(spark, root, cfg: AuditConfig = DEFAULT):
+    """Missing component serials of every day's sheets, and which of them rework has settled."""
+    return followup.open_component_findings(_all_days(spark, root, cfg), read_table(spark, root, "rework_comps"))
+
+
 # ---- jobs that write ----------------------------------------------------
 
 def _daily_run(spark, day, run_ts, cfg, root_dir=None):
@@ -682,9 +727,8 @@ def notification_outbox(spark, root, day: dt.date = REPORT_DAY, folder: str = RE
     """The mail merge of the daily run, read back from the written outbox (empty if no sheet)."""
     run = _daily_run(spark, day, run_ts, cfg, out_dir)
     manifest = daily_unit_eol_report(spark, root, day, run.run_ts, run.root, folder, details_path, cfg)
-    schema = "greeting string, email string, subject string, body string, attachments array<string>"
     if manifest.isEmpty():
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], OUTBOX_SCHEMA)
     return spark.read.parquet(run.outbox_path)
 
 

@@ -14,6 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eolaudit.session import staged
+
 
 def examples(checklist_rows: DataFrame) -> DataFrame:
     """Ranked checklist rows with a pass or fail status, labelled failed = (status = 0)."""
@@ -37,10 +39,11 @@ def fit(rows: DataFrame, units: DataFrame, cutoff: dt.date):
     w = per_serial.join(days, "unit_serial_number", "inner").select(
         "family", "check_description", (F.col("n") * F.col("d")).alias("n"),
         (F.col("f") * F.col("d")).alias("f"))
-    by_pair = w.groupBy("check_description", "family").agg(
-        F.sum("n").alias("n2"), F.sum("f").alias("f2"))
-    by_check = by_pair.groupBy("check_description").agg(
-        F.sum("n2").alias("n1"), F.sum("f2").alias("f1"))
+    # Written out, so that Spark sees how small they are and sends them to the scored rows.
+    by_pair = staged(w.groupBy("check_description", "family").agg(
+        F.sum("n").alias("n2"), F.sum("f").alias("f2")))
+    by_check = staged(by_pair.groupBy("check_description").agg(
+        F.sum("n2").alias("n1"), F.sum("f2").alias("f1")))
     row = by_check.agg(F.sum("n1").alias("n0"), F.sum("f1").alias("f0")).first()
     overall = (row["n0"] or 0, row["f0"] or 0)
     return overall, by_check, by_pair

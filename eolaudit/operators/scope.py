@@ -92,6 +92,16 @@ def unit_days(scoped: DataFrame, cfg: AuditConfig = DEFAULT) -> DataFrame:
     )
 
 
+def family_counts(scoped: DataFrame, cfg: AuditConfig = DEFAULT) -> DataFrame:
+    """Per report day: in-scope tractors and cabs and their rows; a day without any serial has zeros."""
+    units = scoped.groupBy(DAY, SERIAL).agg(F.count(F.lit(1)).alias("n_rows")).withColumn("family", family_of(SERIAL, cfg))
+    t, c = F.col("family") == "tractor", F.col("family") == "cab"
+    return units.groupBy(DAY).agg(
+        F.count_if(t).alias("tractors"), F.count_if(c).alias("cabs"),
+        F.coalesce(F.sum(F.when(t, F.col("n_rows"))), F.lit(0)).cast("bigint").alias("tractor_rows"),
+        F.coalesce(F.sum(F.when(c, F.col("n_rows"))), F.lit(0)).cast("bigint").alias("cab_rows"))
+
+
 def in_scope_units(unit_day: DataFrame, cfg: AuditConfig = DEFAULT) -> DataFrame:
     """Distinct full serials per report day, with family and scoped row count."""
     return unit_day.select(DAY, SERIAL, "n_rows", family_of(SERIAL, cfg).alias("family"))

@@ -34,7 +34,7 @@ _SHEETS = {
 }
 
 
-def _sheet(kind: str) -> Column:
+def sheet_name(kind: str) -> Column:
     """The sheet of a row's family in one kind of matrix."""
     names = _SHEETS[kind]
     return F.when(F.col("family") == "tractor", F.lit(names["tractor"])).otherwise(F.lit(names["cab"]))
@@ -137,6 +137,10 @@ class DayAudit:
     # ---- station sheets --------------------------------------------------
     @cached_property
     def station_cells(self) -> DataFrame:
+        """The sparse station cells, written out for the several tables that read them."""
+        return self._cut(self.counted_station_cells())
+
+    def counted_station_cells(self) -> DataFrame:
         """Sparse cells of both station sheets: non-null employee names per cell."""
         rows = self.voided.withColumns({
             "family": family_of(SERIAL, self.cfg), "unit": serial_label(SERIAL, self.cfg),
@@ -144,7 +148,7 @@ class DayAudit:
         name = F.col("employee_name")
         if self.cfg.strict_blanks:
             name = F.when(str_strip(name) != "", name)
-        return self._cut(matrix.crosstab_cells(rows, GROUP, STATION_ITEMS, "unit", F.count(name)))
+        return matrix.crosstab_cells(rows, GROUP, STATION_ITEMS, "unit", F.count(name))
 
     @cached_property
     def station_dense(self) -> DataFrame:
@@ -286,7 +290,7 @@ class DayAudit:
 
         def long(dense: DataFrame, kind: str, order: str, item: str) -> DataFrame:
             return dense.select(
-                DAY, _sheet(kind).alias("sheet"), F.col(order).alias("item_order"),
+                DAY, sheet_name(kind).alias("sheet"), F.col(order).alias("item_order"),
                 F.col(item).alias("item"), "unit", "n",
             )
 
@@ -300,6 +304,6 @@ class DayAudit:
         """Rows of each of the six matrices per day, counted from the sparse cells."""
         kinds = [("station", self.station_cells, STATION_ITEMS), ("component", self.component_cells, COMPONENT_ITEMS),
                  ("checklist", self.checklist_cells, CHECK_ITEMS)]
-        sizes = [matrix.grid_sizes(cells, GROUP, items, "unit").select(DAY, _sheet(kind).alias("sheet"), "n_rows")
+        sizes = [matrix.grid_sizes(cells, GROUP, items, "unit").select(DAY, sheet_name(kind).alias("sheet"), "n_rows")
                  for kind, cells, items in kinds]
         return reduce(DataFrame.unionByName, sizes)

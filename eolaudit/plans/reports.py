@@ -20,7 +20,7 @@ from pyspark.sql.window import Window
 from eolaudit import config as C
 from eolaudit.config import DEFAULT, AuditConfig
 from eolaudit.plans.audit import DAY, DayAudit
-from eolaudit.plans.outbox import latest_report, outbox, report_recipients
+from eolaudit.plans.outbox import OUTBOX_SCHEMA, latest_report, outbox, report_recipients
 from eolaudit.session import staged
 from eolaudit.sources.contacts import read_contact_lines, write_contacts
 from eolaudit.sources.tables import Feeds
@@ -48,7 +48,7 @@ def sheet_sizes(audit: DayAudit) -> DataFrame:
     Matrix sizes come from the sparse cells, so no grid is built to be counted.
     """
     matrices = audit.matrix_sizes()
-    late = audit.late.groupBy(DAY).agg(F.count(F.lit(1)).alias("n_rows")).withColumn(
+    late = audit.flagged.filter("is_late").groupBy(DAY).agg(F.count(F.lit(1)).alias("n_rows")).withColumn(
         "sheet", F.lit(C.SHEET_LATE))
     return matrices.unionByName(late)
 
@@ -148,6 +148,8 @@ def daily_unit_eol_report(spark: SparkSession, feeds: Feeds, report_files: DataF
     write_contacts(report_recipients(feeds.email_addresses, cfg), run.contacts_path)
     if after_write:
         after_write(run.contacts_path)
+    if _exists(spark, run.outbox_path):  # an earlier attempt's messages may not belong to this one
+        spark.createDataFrame([], OUTBOX_SCHEMA).write.mode("overwrite").parquet(run.outbox_path)
     audit = DayAudit.for_day(feeds, run.report_date, cfg).materialized()
     manifest = write_sheets(spark, audit, run, after_write)
     if manifest.isEmpty():

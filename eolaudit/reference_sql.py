@@ -255,7 +255,8 @@ DAILY_FAMILY_COUNTS = only_base("""
 SELECT report_date, count(*) FILTER (WHERE family = 'tractor') AS tractors, count(*) FILTER (WHERE family = 'cab') AS cabs,
        coalesce(sum(CASE WHEN family = 'tractor' THEN n_rows END), 0)::BIGINT AS tractor_rows,
        coalesce(sum(CASE WHEN family = 'cab' THEN n_rows END), 0)::BIGINT AS cab_rows
-FROM units GROUP BY ALL""", False)
+FROM (SELECT report_date, unit_serial_number, """ + FAMILY + """ AS family, count(*) AS n_rows FROM scoped GROUP BY ALL)
+GROUP BY ALL""", False)
 
 UNITS_WITHOUT_GATE = only_base("""
 SELECT g.report_date, g.unit_serial_number, u.family, g.n_gate_rows AS gate_rows, u.n_rows AS scoped_rows
@@ -523,6 +524,108 @@ LEFT JOIN (SELECT report_date, sheet, count(*) AS n_rows FROM sheets GROUP BY AL
            UNION ALL SELECT report_date, 'Late_SignOffs', count(*) FROM flagged WHERE is_late GROUP BY ALL) n
   ON n.report_date = d.report_date AND n.sheet = s.sheet""")
 
+# The export that the scheduled run read: what was signed after 15:35 of the day is not there yet.
+_AS_SEEN = base("true").replace("flagged AS", "flagged_closed AS").replace("voided AS", "voided_closed AS").replace(
+    "FROM flagged)", "FROM flagged_closed)") + """,
+seen AS (
+  SELECT * REPLACE (CASE WHEN hidden THEN NULL ELSE employee_name END AS employee_name,
+                    CASE WHEN hidden THEN NULL ELSE validation_time END AS validation_time)
+  FROM (SELECT *, coalesce(validation_time > report_date + INTERVAL '15 hours 35 minutes', false) AS hidden FROM scoped)),
+seen_gates AS (
+  SELECT report_date, unit_serial_number, max(validation_time) AS gate_time
+  FROM seen WHERE work_station_order = 182 GROUP BY ALL),
+seen_voided AS (
+  SELECT s.* REPLACE (CASE WHEN s.work_station_order < 182 AND s.validation_time > g.gate_time THEN NULL
+                           ELSE s.employee_name END AS employee_name)
+  FROM seen s LEFT JOIN seen_gates g ON s.report_date = g.report_date AND s.unit_serial_number = g.unit_serial_number)"""
+
+
+def _station_cells(rows: str) -> str:
+    return f"""
+  SELECT report_date, CASE WHEN starts_with(unit_serial_number, 'Z') THEN 'Tractor' ELSE 'Cab' END AS sheet,
+         work_station_order, work_station_description, {UNIT} AS unit, count(employee_name) AS n
+  FROM {rows}
+  WHERE unit_serial_number IS NOT NULL AND work_station_order IS NOT NULL AND work_station_description IS NOT NULL
+  GROUP BY ALL"""
+
+
+CHANGED_AFTER_RUN = f"""WITH {_AS_SEEN},
+run AS ({_station_cells('seen_voided')}),
+closed AS ({_station_cells('voided_closed')})
+SELECT report_date, sheet, work_station_order, work_station_description, unit, run.n AS n_run, closed.n AS n_closed
+FROM run JOIN closed USING (report_date, sheet, work_station_order, work_station_description, unit)
+WHERE run.n <> closed.n"""
+
+STATION_ZERO_STREAKS = all_days("""
+SELECT sheet, item_order AS work_station_order, item AS work_station_description, min(report_date) AS first_day,
+       max(report_date) AS last_day, count(*) AS days, sum(zeros)::BIGINT AS zero_cells
+FROM (SELECT *, row_number() OVER (PARTITION BY sheet, item_order, item ORDER BY report_date)
+             - row_number() OVER (PARTITION BY sheet, item_order, item, zeros > 0 ORDER BY report_date) AS run
+      FROM station_days)
+WHERE zeros > 0 GROUP BY sheet, item_order, item, run""", """
+station_days AS (
+  SELECT sheet, item_order, item, report_date, count(*) FILTER (WHERE n = 0) AS zeros
+  FROM sheets WHERE kind = 'station' GROUP BY ALL)""")
+
+
+def _previous(rows: str) -> str:
+    return f"""
+usable AS (
+  SELECT * FROM {rows} WHERE unit_serial_number IS NOT NULL AND work_station_order IS NOT NULL AND validation_time IS NOT NULL),
+times AS (
+  SELECT report_date, unit_serial_number, validation_time, max(work_station_order) AS top FROM usable GROUP BY ALL),
+previous AS (
+  SELECT *, lag(validation_time) OVER w AS prev_time, lag(top) OVER w AS prev_order FROM times
+  WINDOW w AS (PARTITION BY report_date, unit_serial_number ORDER BY validation_time))"""
+
+
+SIGNOFF_ORDER_VIOLATIONS = f"""WITH {base('true')}, {_previous('scoped')}
+SELECT report_date, unit_serial_number, work_station_order, work_station_description, employee_clock_number,
+       employee_name, validation_time, prev_order, prev_time
+FROM usable JOIN previous USING (report_date, unit_serial_number, validation_time)
+WHERE work_station_order < prev_order"""
+
+STATION_WAIT_TIMES = f"""WITH {base('true')}, {_previous('voided')}
+SELECT CAST(date_trunc('month', report_date) AS DATE) AS month, work_station_order, work_station_description, count(*) AS n,
+       quantile_disc(wait, 0.5) AS p50, quantile_disc(wait, 0.9) AS p90
+FROM (SELECT *, date_diff('second', prev_time, validation_time) / 60 AS wait
+      FROM usable JOIN previous USING (report_date, unit_serial_number, validation_time) WHERE prev_time IS NOT NULL)
+GROUP BY ALL"""
+
+SIMULTANEOUS_SIGNOFFS = f"""
+SELECT employee_clock_number, date_trunc('minute', t) AS signed_minute, count(DISTINCT work_station_order) AS stations,
+       count(DISTINCT unit_serial_number) AS units, count(*) AS signoffs
+FROM (SELECT *, {parse('validation_date')} AS t FROM unit_status
+      WHERE work_station_description IN (SELECT station_description FROM tracked_stations))
+WHERE employee_clock_number IS NOT NULL AND work_station_order IS NOT NULL AND t IS NOT NULL
+GROUP BY ALL HAVING count(DISTINCT work_station_order) > 1"""
+
+COMPONENT_SERIAL_DUPLICATES = f"""
+SELECT component_serial, unit_serial_number, n_rows, n_units
+FROM (SELECT *, count(*) OVER (PARTITION BY component_serial) AS n_units
+      FROM (SELECT {strip('component_serial_number')} AS component_serial, unit_serial_number, count(*) AS n_rows
+            FROM (SELECT * FROM req_comps UNION ALL BY NAME SELECT * FROM rework_comps)
+            WHERE unit_serial_number IS NOT NULL GROUP BY ALL)
+      WHERE component_serial <> '')
+WHERE n_units > 1"""
+
+_AFTER_REWORK = """
+after_rows AS (
+  SELECT r.unit_serial_number, r.component_descp, coalesce(p.display_order, r.display_order) AS item_order,
+         length(""" + strip("coalesce(r.component_serial_number, 'nan')") + """) > 0 AS present
+  FROM (SELECT * FROM req_comps UNION ALL BY NAME SELECT * FROM rework_comps) r
+  LEFT JOIN pinned_components p ON r.component_descp = p.component_descp),
+after AS (
+  SELECT u.report_date, u.family, a.item_order, a.component_descp AS item, substr(a.unit_serial_number, 6) AS unit,
+         count(*) FILTER (WHERE a.present) AS n_after
+  FROM after_rows a JOIN units u ON a.unit_serial_number = u.unit_serial_number GROUP BY ALL)"""
+
+OPEN_COMPONENT_FINDINGS = all_days("""
+SELECT s.report_date, s.sheet, s.item_order AS display_order, s.item AS component_descp, s.unit, a.n_after, a.n_after = 0 AS is_open
+FROM sheets s JOIN after a USING (report_date, family, item_order, item, unit)
+WHERE s.kind = 'component' AND s.n = 0""", _AFTER_REWORK)
+
+
 BY_QUERY = {
     "sort_matrix_axes": SORT_MATRIX_AXES,
     "station_matrix_wide": STATION_MATRIX_WIDE,
@@ -587,4 +690,11 @@ BY_QUERY = {
     "override_display_order": OVERRIDE_DISPLAY_ORDER,
     "report_has_data": REPORT_HAS_DATA,
     "unit_completion_summary": UNIT_COMPLETION_SUMMARY,
+    "changed_after_run": CHANGED_AFTER_RUN,
+    "station_zero_streaks": STATION_ZERO_STREAKS,
+    "signoff_order_violations": SIGNOFF_ORDER_VIOLATIONS,
+    "station_wait_times": STATION_WAIT_TIMES,
+    "simultaneous_signoffs": SIMULTANEOUS_SIGNOFFS,
+    "component_serial_duplicates": COMPONENT_SERIAL_DUPLICATES,
+    "open_component_findings": OPEN_COMPONENT_FINDINGS,
 }

@@ -63,6 +63,7 @@ EXPORT_FEEDS = {
 TABLES = {
     "unit_status": UNIT_STATUS,
     "req_comps": REQ_COMPS,
+    "rework_comps": REQ_COMPS,
     "checklist": CHECKLIST,
     "email_addresses": EMAIL_ADDRESSES,
     "tracked_stations": TRACKED_STATIONS,

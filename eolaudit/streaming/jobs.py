@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eolaudit import config as C
 from eolaudit.functions import percent_half_even
+from eolaudit.operators import scope
 from eolaudit.plans.audit import DAY, STATION_ITEMS, DayAudit
 
 
@@ -31,12 +32,7 @@ def tractor_pct(audit: DayAudit) -> DataFrame:
 
 def family_counts(audit: DayAudit) -> DataFrame:
     """In-scope tractors and cabs and their scoped rows per touched day."""
-    u = audit.units
-    t, c = F.col("family") == "tractor", F.col("family") == "cab"
-    return u.groupBy(DAY).agg(
-        F.count_if(t).alias("tractors"), F.count_if(c).alias("cabs"),
-        F.coalesce(F.sum(F.when(t, F.col("n_rows"))), F.lit(0)).cast("bigint").alias("tractor_rows"),
-        F.coalesce(F.sum(F.when(c, F.col("n_rows"))), F.lit(0)).cast("bigint").alias("cab_rows"))
+    return scope.family_counts(audit.scoped, audit.cfg)
 
 
 RESULTS = {

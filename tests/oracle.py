@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 VIEWS = (
-    "unit_status", "req_comps", "checklist", "email_addresses", "tracked_stations", "check_ranks",
+    "unit_status", "req_comps", "rework_comps", "checklist", "email_addresses", "tracked_stations", "check_ranks",
     "pinned_components", "feed_lines", "contact_lines", "message_templates", "report_files",
 )
 

@@ -71,6 +71,13 @@ QUERIES = {
     "station_matrix_wide": K.station_matrix_wide,
     "unit_exception_list": K.unit_exception_list,
     "daily_sheet_sizes": K.daily_sheet_sizes,
+    "changed_after_run": K.changed_after_run,
+    "station_zero_streaks": K.station_zero_streaks,
+    "signoff_order_violations": K.signoff_order_violations,
+    "station_wait_times": K.station_wait_times,
+    "simultaneous_signoffs": K.simultaneous_signoffs,
+    "component_serial_duplicates": K.component_serial_duplicates,
+    "open_component_findings": K.open_component_findings,
 }
 
 

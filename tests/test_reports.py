@@ -62,6 +62,16 @@ class Stop(Exception):
     pass
 
 
+def test_a_rerun_without_data_leaves_no_message(spark, root, out_dir):
+    run = R.DailyRun(out_dir, DAY, dt.datetime.combine(DAY, dt.time(15, 35)))
+    feeds = Feeds.load(spark, root)
+    others = [read_table(spark, root, t) for t in ("report_files", "message_templates")]
+    for status, some in ((feeds.unit_status, True), (feeds.unit_status.filter("false"), False)):
+        R.daily_unit_eol_report(spark, feeds.replace(unit_status=status), *others, run, catalog.DETAILS_PATH, catalog.REPORT_FOLDER)
+        assert (spark.read.parquet(run.outbox_path).count() > 0) == some
+        assert (spark.read.parquet(run.manifest_path).count() > 0) == some
+
+
 def test_restart_leaves_one_run(spark, root, out_dir):
     once = R.DailyRun(f"{out_dir}/once", DAY, dt.datetime(2026, 5, 27, 15, 35))
     expected = spark_rows(run_job(spark, root, once))
