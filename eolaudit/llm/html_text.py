@@ -61,6 +61,7 @@ class Page:
     tokens: list[tuple[str, int]] = field(default_factory=list)  # what it is, and its number of words
     texts: dict[int, tuple[str, int, int]] = field(default_factory=dict)  # by token: text, block, element
     parents: list[int] = field(default_factory=lambda: [-1])
+    names: list[str] = field(default_factory=lambda: ["body"])  # by element
     inside: list[bool] = field(default_factory=list)  # by token: in an element that is marked as the article
     scopes: list[int] = field(default_factory=list)  # by token: the part of the page that it is searched with
     boilerplate: list[bool] = field(default_factory=lambda: [False])  # by scope: named like a menu, an advert or comments
@@ -112,6 +113,7 @@ def parse(html: str) -> Page:
         freed = name in MAIN and page.boilerplate[scope] and not _is_boilerplate(name, tag[4], True)
         if name in CONTAINERS and name != "body":
             page.parents.append(elements[-1])
+            page.names.append(name)
             elements.append(len(page.parents) - 1)
             if marked or freed:
                 page.boilerplate.append(marked)
@@ -128,8 +130,10 @@ def _is_boilerplate(name: str, attributes: str, article: bool) -> bool:
         return True
     if "=" not in attributes:
         return False
-    names = {part.lower() for value in _NAMES.findall(attributes) for part in _NAME_PART.findall("".join(value))}
-    return not names.isdisjoint(BOILERPLATE_NAMES)
+    given = ["".join(value) for value in _NAMES.findall(attributes)]
+    if name not in CONTAINERS:  # a paragraph named share-price is no share button
+        return not BOILERPLATE_NAMES.isdisjoint(" ".join(given).lower().split())
+    return not BOILERPLATE_NAMES.isdisjoint(part.lower() for value in given for part in _NAME_PART.findall(value))
 
 
 #: Used as they are where no page marks its article.
@@ -156,7 +160,8 @@ def learn_weights(pages: DataFrame, html: str = "html", most: int = TRAINING_PAG
         kind = pa.list_(pa.struct([("kind", pa.string()), ("inside", pa.bool_()), ("n", pa.int64())]))
         return pa.array(rows + [[]] * (len(texts) - 1), kind)
 
-    marked = pages.filter(F.col(html).rlike("(?i)<(article|main)[ >]")).select(html).limit(most)
+    # Chosen by their hashes, so that a rerun learns from the same pages.
+    marked = pages.filter(F.col(html).rlike("(?i)<(article|main)[ >]")).select(html).orderBy(F.xxhash64(html)).limit(most)
     counted = F.arrow_udf(count, "array<struct<kind:string,inside:boolean,n:bigint>>")
     rows = marked.select(F.inline(counted(html))).groupBy("kind", "inside").agg(F.sum("n").alias("n")).collect()
     if not rows:
@@ -185,27 +190,46 @@ def best_stretch(page: Page, weights: dict[str, float]) -> tuple[int, int, int]:
     return found
 
 
-def main_text(html: str, weights: dict[str, float] = WEIGHTS) -> str:
-    """The article's blocks in page order with an empty line between them."""
-    page = parse(html)
-    scope, first, last = best_stretch(page, weights)
-    texts = {token: text for token, text in page.texts.items() if page.scopes[token] == scope}
-    held = [element for token, (_, _, element) in texts.items() if first <= token <= last]
-    if not held:
-        return ""
-    parents = page.parents
+def _article(page: Page, held: list[tuple[int, int]]) -> int:
+    """The element that is the article, given the elements of the best stretch and their numbers of words.
 
+    It is the page's main element if that has a part in the stretch, and within it
+    the outermost article with most of the words. Without such markup it is the least
+    element that holds the whole stretch.
+    """
     def path(element: int) -> list[int]:
         steps = []
         while element >= 0:
             steps.append(element)
-            element = parents[element]
+            element = page.parents[element]
         return steps[::-1]
 
-    common = path(held[0])
-    for element in set(held):
-        common = [a for a, b in zip(common, path(element)) if a == b]
-    root = common[-1]
+    paths = {element: path(element) for element, _ in held}
+    words: Counter[int] = Counter()
+    for element, n in held:
+        words.update(dict.fromkeys(paths[element], n))
+    main = max((e for e in words if page.names[e] == "main"), key=words.__getitem__, default=None)
+    total = sum(n for _, n in held) if main is None else words[main]
+    inside = [e for e in words if page.names[e] == "article" and 2 * words[e] > total and (main is None or main in path(e))]
+    if inside:
+        return min(inside)
+    if main is not None:
+        return main
+    common = paths[held[0][0]]
+    for other in paths.values():
+        common = [a for a, b in zip(common, other) if a == b]
+    return common[-1]
+
+
+def main_text(html: str, weights: dict[str, float] = WEIGHTS) -> str:
+    """The article's blocks in page order with an empty line between them."""
+    page = parse(html)
+    scope, first, last = best_stretch(page, weights)
+    texts = {token: text for token, text in page.texts.items() if page.scopes[token] == scope}
+    held = [(element, page.tokens[token][1]) for token, (_, _, element) in texts.items() if first <= token <= last]
+    if not held:
+        return ""
+    root, parents = _article(page, held), page.parents
     within = [False] * len(parents)
     for element, parent in enumerate(parents):  # parents come before their children
         within[element] = element == root or parent >= 0 and within[parent]

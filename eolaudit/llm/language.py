@@ -4,7 +4,9 @@ The text's words have a likelihood in every language, learned from labelled
 documents. The language that the page declares, the last part of its host name
 and the host itself add what they usually go with: their tables come from counts
 over all pages, and a host with few pages leans on its domain, that on all pages.
-Bayes' rule joins the witnesses into one probability for each language.
+Bayes' rule joins the witnesses into one probability for each language. A page may
+declare a language that no labelled document has; it is believed unless the page's
+words are as familiar as those of the labelled languages.
 """
 
 from __future__ import annotations
@@ -28,6 +30,10 @@ WORDS = 5000
 MOST_EVIDENCE = 20.0
 #: Pages' worth of belief that a table row starts with.
 PRIOR = 5.0
+#: Share of familiar words in a text of a language without labelled documents.
+STRANGE = 0.2
+#: How often a declared language is the right one.
+TRUST = 0.9
 
 _WORD = re.compile(r"[^\W\d_]+")
 _MARKUP = re.compile(r"<(script|style)\b.*?</\1\s*>|<[^>]*>|&[#\w]+;?", re.I | re.S)
@@ -36,11 +42,24 @@ _MARKUP = re.compile(r"<(script|style)\b.*?</\1\s*>|<[^>]*>|&[#\w]+;?", re.I | r
 class WordModel:
     """Log-likelihoods of frequent words in each language; other words say nothing."""
 
-    def __init__(self, counts: dict[str, Counter]):
+    def __init__(self, counts: dict[str, Counter], words: dict[str, int] | None = None):
+        """words: the number of all words that each language was learned from."""
         self.languages = sorted(counts)
         vocabulary = {w for c in counts.values() for w, _ in c.most_common(WORDS)}
         totals = np.array([sum(counts[x][w] for w in vocabulary) + len(vocabulary) for x in self.languages], float)
-        self.words = {w: np.log((np.array([counts[x][w] for x in self.languages]) + 1) / totals) for w in vocabulary}
+        self.words: dict[str, np.ndarray] = {w: np.log((np.array([counts[x][w] for x in self.languages]) + 1) / totals) for w in vocabulary}
+        familiar = [totals[i] / max((words or {}).get(x, 0), totals[i], 1) for i, x in enumerate(self.languages)]
+        self.familiar = np.clip(np.array(familiar), 0.05, 0.95)
+
+    def strangeness(self, text: str) -> float:
+        """How much better the words go with a language that nobody labelled than with the likeliest labelled one."""
+        words = _WORD.findall(text.lower())
+        if not words or not self.languages:
+            return 0.0
+        known = sum(w in self.words for w in words)
+        share = self.familiar[self.scores(text).argmax()]
+        total = known * np.log(STRANGE / share) + (len(words) - known) * np.log((1 - STRANGE) / (1 - share))
+        return float(total * min(1.0, MOST_EVIDENCE / len(words)))
 
     def scores(self, text: str) -> np.ndarray:
         """Log-likelihood in each language, no more than MOST_EVIDENCE words strong."""
@@ -55,19 +74,24 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", most: int
     """Learn from at most `most` labelled documents of each language; null labels and texts are left out."""
     usable = labelled.filter(F.col(text).isNotNull() & F.col(lang).isNotNull())
     counts: dict[str, Counter] = {}
+    totals: dict[str, int] = {}
     for row in usable.select(lang).distinct().collect():
         words = F.explode(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), F.lit(0)))
-        sample = usable.filter(F.col(lang) == row[0]).select(text).limit(most)
-        top = sample.select(words.alias("w")).groupBy("w").count().orderBy(F.desc("count"), "w").limit(2 * WORDS)
+        # Chosen by their hashes, so that a rerun learns from the same documents.
+        sample = usable.filter(F.col(lang) == row[0]).select(text).orderBy(F.xxhash64(text)).limit(most)
+        found = staged(sample.select(words.alias("w")).groupBy("w").count())
+        top = found.orderBy(F.desc("count"), "w").limit(2 * WORDS)
+        totals[row[0]] = found.agg(F.sum("count")).head()[0] or 0
         counts[row[0]] = Counter({r["w"]: r["count"] for r in top.collect()})
-    return WordModel(counts)
+    return WordModel(counts, totals)
 
 
 def text_scores(html: str, model: WordModel) -> Column:
-    """Log-likelihood of a page's readable words in each language; all 0 for null and wordless pages."""
+    """Log-likelihood of a page's readable words in each language, then their strangeness; all 0 for null and wordless pages."""
 
     def run(pages: pa.Array) -> pa.Array:
-        return pa.array([model.scores(_MARKUP.sub(" ", p.as_py() or "")).tolist() for p in pages], pa.list_(pa.float64()))
+        texts = [_MARKUP.sub(" ", p.as_py() or "") for p in pages]
+        return pa.array([[*model.scores(t).tolist(), model.strangeness(t)] for t in texts], pa.list_(pa.float64()))
 
     return F.arrow_udf(run, "array<double>")(F.col(html))
 
@@ -84,16 +108,24 @@ def identify(pages: DataFrame, model: WordModel, html: str = "html", url: str =
 
     declared is the primary part of the html element's lang attribute. text_lang
     is what the words alone say, null if they say nothing. A page without words,
-    declaration and address gets the most frequent language of all pages.
+    declaration and address gets the most frequent language of all pages. If no
+    document was labelled, lang is what the page declares, without a probability.
     """
     bound_batches(pages.sparkSession)
     languages = model.languages
     host, _ = split_url(url)
     names = F.array(*map(F.lit, languages))
+    declared = F.lower(F.nullif(F.regexp_extract(html, r"""(?i)<html\b[^>]*?\blang\s*=\s*["']?([a-z]+)""", 1), F.lit("")))
+    if not languages:
+        return pages.withColumns({"declared": declared, "text_lang": F.lit(None).cast("string"), "lang": declared,
+                                  "lang_probability": F.lit(None).cast("double")})
     seen = pages.withColumns({
-        "__scores": text_scores(html, model),
-        "declared": F.lower(F.nullif(F.regexp_extract(html, r"""(?i)<html\b[^>]*?\blang\s*=\s*["']?([a-z]+)""", 1), F.lit(""))),
+        "__words": text_scores(html, model),
+        "declared": declared,
         "__host": host,
+    }).withColumns({
+        "__scores": F.slice("__words", 1, len(languages)),
+        "__strange": F.element_at("__words", -1),
     }).withColumns({
         "__domain": F.regexp_extract("__host", r"([^.]+\.[^.]+)$", 1),
         "__suffix": F.regexp_extract("__host", r"([^.]+)$", 1),
@@ -127,7 +159,12 @@ def identify(pages: DataFrame, model: WordModel, html: str = "html", url: str =
         evidence = F.zip_with(evidence, part, lambda a, b: a + b)
     best = F.array_max("__evidence")
     extra = [c for c in joined.columns if c.startswith("__")]
+    # The declared language against all labelled ones, for pages that declare none of these.
+    other = F.when(~F.col("declared").isin(languages), 1 / (1 + F.exp(-F.col("__strange")) * (1 - TRUST) / TRUST))
+    other = F.coalesce(other, F.lit(0.0))
+    likeliest = F.get(names, F.array_position("__evidence", best).cast("int") - 1)
+    share = 1 / F.aggregate("__evidence", F.lit(0.0), lambda a, e: a + F.exp(e - best))
     return joined.withColumn("__evidence", evidence).withColumns({
-        "lang": F.get(names, F.array_position("__evidence", best).cast("int") - 1),
-        "lang_probability": 1 / F.aggregate("__evidence", F.lit(0.0), lambda a, e: a + F.exp(e - best)),
+        "lang": F.when(other > (1 - other) * share, F.col("declared")).otherwise(likeliest),
+        "lang_probability": F.greatest(other, (1 - other) * share),
     }).drop(*extra, "__evidence")

@@ -30,6 +30,18 @@ def test_main_text_is_found_in_wrappers_named_like_additions():
     assert html_text.main_text(f"<body>{article}{comments}") == story
 
 
+def test_the_whole_article_is_returned_and_nothing_else():
+    story = " ".join(f"story{i}" for i in range(60))
+    links = "".join(f"<li><a href=x>link{i}</a>" for i in range(60))
+    parts = [story, *[f"link{i}" for i in range(60)], story]
+    page = f"<body><p>Site</p><article><section><p>{story}</section><ul>{links}</ul><section><p>{story}</section></article><p>After"
+    assert html_text.main_text(page) == "\n\n".join(parts)
+    named = '<p class="share-price">It rose.</p><p class="search-results">We found it.</p><p class="share">Post this</p>'
+    assert html_text.main_text(f"<body><article>{named}</article>") == "It rose.\n\nWe found it."
+    short = "<main><p>A short main text of some words.</p></main><div><p>Other text that follows it on the page.</p></div>"
+    assert html_text.main_text(f"<body>{short}") == "A short main text of some words."
+
+
 def test_urls_are_judged_by_the_longest_rule(spark):
     cases = {
         "http://a.Example.NET/en/x?q": ("a.example.net", "/en/x", "example.net/en/", "allow"),
@@ -67,3 +79,15 @@ def test_languages_of_unseen_pages(spark):
     rows += [("http://h1.de.example/", None, "de"), (None, '<html lang="de">', "de")]
     found = language.identify(spark.createDataFrame(rows, "url string, html string, want string"), model).collect()
     assert len(found) == len(rows) and all(r["lang"] == r["want"] for r in found)
+
+
+def test_languages_without_labelled_documents(spark):
+    words = {"en": "the of and with house".split(), "fr": "le de et avec maison".split()}
+    labelled = spark.createDataFrame([(" ".join(w * 20), x) for x, w in words.items()], "text string, lang string")
+    italian, english = "casa con gli della sono " * 5, "the house and the " * 5
+    rows = [(f"<html lang=it><p>{italian}", "it"), (f"<html lang=it><p>{english}", "en"), (f"<html lang=en><p>{english}", "en")]
+    pages = spark.createDataFrame([("http://a.example/", *r) for r in rows], "url string, html string, want string")
+    assert all(r["lang"] == r["want"] for r in language.identify(pages, language.train(labelled)).collect())
+    found = language.identify(pages, language.train(labelled.filter("false"))).collect()
+    assert [(r["lang"], r["text_lang"]) for r in found] == [("it", None), ("it", None), ("en", None)]
+    assert language.identify(pages.filter("false"), language.train(labelled)).count() == 0
