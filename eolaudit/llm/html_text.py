@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eolaudit.llm.batches import bound_batches
+from eolaudit.llm.samples import sample_texts
 
 #: Pages that the weights are learned from, at most.
 TRAINING_PAGES = 2000
@@ -160,8 +161,7 @@ def learn_weights(pages: DataFrame, html: str = "html", most: int = TRAINING_PAG
         kind = pa.list_(pa.struct([("kind", pa.string()), ("inside", pa.bool_()), ("n", pa.int64())]))
         return pa.array(rows + [[]] * (len(texts) - 1), kind)
 
-    # Chosen by their hashes, so that a rerun learns from the same pages.
-    marked = pages.filter(F.col(html).rlike("(?i)<(article|main)[ >]")).select(html).orderBy(F.xxhash64(html)).limit(most)
+    marked = sample_texts(pages.filter(F.col(html).rlike("(?i)<(article|main)[ >]")), html, most)
     counted = F.arrow_udf(count, "array<struct<kind:string,inside:boolean,n:bigint>>")
     rows = marked.select(F.inline(counted(html))).groupBy("kind", "inside").agg(F.sum("n").alias("n")).collect()
     if not rows:

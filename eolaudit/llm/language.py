@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eolaudit.llm.batches import bound_batches
+from eolaudit.llm.samples import sample_texts
 from eolaudit.llm.url_rules import split_url
 from eolaudit.session import staged
 
@@ -77,8 +78,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", most: int
     totals: dict[str, int] = {}
     for row in usable.select(lang).distinct().collect():
         words = F.explode(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), F.lit(0)))
-        # Chosen by their hashes, so that a rerun learns from the same documents.
-        sample = usable.filter(F.col(lang) == row[0]).select(text).orderBy(F.xxhash64(text)).limit(most)
+        sample = sample_texts(usable.filter(F.col(lang) == row[0]), text, most)
         found = staged(sample.select(words.alias("w")).groupBy("w").count())
         top = found.orderBy(F.desc("count"), "w").limit(2 * WORDS)
         totals[row[0]] = found.agg(F.sum("count")).head()[0] or 0

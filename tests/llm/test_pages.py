@@ -3,6 +3,7 @@
 import random
 
 from eolaudit.llm import chat, html_text, language, url_rules
+from eolaudit.llm.samples import sample_texts
 
 PAGE = """<html lang=en><body class="has-sidebar"><header>Site name</header><nav><a href="/">Home</a></nav>
 <div id="cookie-notice">Please accept all of our many cookies now</div><div class="content"><h1>A title</h1>
@@ -91,3 +92,10 @@ def test_languages_without_labelled_documents(spark):
     found = language.identify(pages, language.train(labelled.filter("false"))).collect()
     assert [(r["lang"], r["text_lang"]) for r in found] == [("it", None), ("it", None), ("en", None)]
     assert language.identify(pages.filter("false"), language.train(labelled)).count() == 0
+
+
+def test_samples_are_bounded_and_repeatable(spark):
+    rows = spark.createDataFrame([(t,) for t in ["copy"] * 500 + [f"t{i}" for i in range(300)] + [None]], "text string")
+    first, again = (sorted(r["text"] for r in sample_texts(rows.repartition(n), "text", 50).collect()) for n in (1, 7))
+    assert first == again and len(set(first)) == 50
+    assert sample_texts(rows, "text", 1000).count() == 301 and sample_texts(rows.filter("false"), "text", 5).count() == 0
