@@ -24,10 +24,9 @@ from eolaudit.functions import (
 )
 from eolaudit.functions.time import eol_day
 from eolaudit.operators import flags as FL
-from eolaudit.operators import scope
+from eolaudit.operators import scope, traceability
 from eolaudit.operators.order import numbered
-from eolaudit.operators.traceability import serial_duplicates
-from eolaudit.plans import followup
+from eolaudit.plans import followup, workbooks
 from eolaudit.plans import reports as R
 from eolaudit.plans.audit import DAY, SERIAL, STATION_ITEMS, DayAudit
 from eolaudit.plans.outbox import OUTBOX_SCHEMA
@@ -678,10 +677,18 @@ def simultaneous_signoffs(spark, root):
     return followup.simultaneous_signoffs(f.unit_status, f.tracked_stations)
 
 
+def _recorded_components(spark, root):
+    return read_table(spark, root, "req_comps").unionByName(read_table(spark, root, "rework_comps"))
+
+
 def component_serial_duplicates(spark, root):
     """Recorded component serials that stand on two units or more, rework included."""
-    both = read_table(spark, root, "req_comps").unionByName(read_table(spark, root, "rework_comps"))
-    return serial_duplicates(both)
+    return traceability.serial_duplicates(_recorded_components(spark, root))
+
+
+def recall_groups(spark, root):
+    """Units that a part recall must inspect together, as recorded serials link them."""
+    return traceability.recall_groups(_recorded_components(spark, root))
 
 
 def open_component_findings(spark, root, cfg: AuditConfig = DEFAULT):
@@ -732,6 +739,15 @@ def notification_outbox(spark, root, day: dt.date = REPORT_DAY, folder: str = RE
     return spark.read.parquet(run.outbox_path)
 
 
+def daily_workbooks(spark, root, out_dir: str | None = None, cfg: AuditConfig = DEFAULT):
+    """Write every day's workbook as one text file per sheet, and return the lines read back from them."""
+    from eolaudit.session import fresh_dir
+
+    out = out_dir or fresh_dir(spark, "workbooks")
+    workbooks.write_workbooks(workbooks.workbook_lines(_all_days(spark, root, cfg)), out)
+    return workbooks.read_workbooks(spark, out)
+
+
 def ingest_plant_feeds(spark, root, out_dir: str | None = None):
     """Load raw export lines into the four typed feed tables, quarantine and counts.
 

@@ -11,7 +11,6 @@ import datetime as dt
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +20,7 @@ from eolaudit import config as C
 from eolaudit.config import DEFAULT, AuditConfig
 from eolaudit.plans.audit import DAY, DayAudit
 from eolaudit.plans.outbox import OUTBOX_SCHEMA, latest_report, outbox, report_recipients
-from eolaudit.session import staged
+from eolaudit.session import path_exists, staged
 from eolaudit.sources.contacts import read_contact_lines, write_contacts
 from eolaudit.sources.tables import Feeds
 
@@ -96,16 +95,6 @@ class DailyRun:
         return f"{self.run_dir}/outbox"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.format("binaryFile").load(path)
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e):
-            return False
-        raise
-    return True
-
-
 def write_sheets(spark: SparkSession, audit: DayAudit, run: DailyRun,
                  after_write: Callable[[str], None] | None = None) -> DataFrame:
     """Write each non-empty sheet of the day under the run name, then the manifest.
@@ -120,14 +109,14 @@ def write_sheets(spark: SparkSession, audit: DayAudit, run: DailyRun,
         df = staged(df)
         n, path = df.count(), run.sheet_path(sheet)
         if n == 0:
-            if _exists(spark, path):
+            if path_exists(spark, path):
                 df.write.mode("overwrite").parquet(path)
             continue
         df.write.mode("overwrite").parquet(path)
         if after_write:
             after_write(path)
         rows.append((run.report_date, run.name, sheet, path, n))
-    if not rows and not _exists(spark, run.manifest_path):
+    if not rows and not path_exists(spark, run.manifest_path):
         return spark.createDataFrame([], MANIFEST_SCHEMA)
     spark.createDataFrame(rows, MANIFEST_SCHEMA).write.mode("overwrite").parquet(run.manifest_path)
     if after_write:
@@ -148,7 +137,7 @@ def daily_unit_eol_report(spark: SparkSession, feeds: Feeds, report_files: DataF
     write_contacts(report_recipients(feeds.email_addresses, cfg), run.contacts_path)
     if after_write:
         after_write(run.contacts_path)
-    if _exists(spark, run.outbox_path):  # an earlier attempt's messages may not belong to this one
+    if path_exists(spark, run.outbox_path):  # an earlier attempt's messages may not belong to this one
         spark.createDataFrame([], OUTBOX_SCHEMA).write.mode("overwrite").parquet(run.outbox_path)
     audit = DayAudit.for_day(feeds, run.report_date, cfg).materialized()
     manifest = write_sheets(spark, audit, run, after_write)
@@ -267,7 +256,7 @@ class DailyCellStore:
 
     def read(self, schema: T.StructType) -> DataFrame:
         """The current cells, of the given schema: per day, those of the newest batch covering it."""
-        if not _exists(self.spark, self.days_path):
+        if not path_exists(self.spark, self.days_path):
             return self.spark.createDataFrame([], schema)
         days = self.spark.read.parquet(self.days_path)
         current = days.groupBy(DAY).agg(F.max("batch").alias("batch"))

@@ -609,6 +609,16 @@ FROM (SELECT *, count(*) OVER (PARTITION BY component_serial) AS n_units
       WHERE component_serial <> '')
 WHERE n_units > 1"""
 
+RECALL_GROUPS = f"""
+WITH RECURSIVE shared AS ({COMPONENT_SERIAL_DUPLICATES}),
+linked AS (SELECT DISTINCT a.unit_serial_number AS unit, b.unit_serial_number AS other
+           FROM shared a JOIN shared b USING (component_serial)),
+reached AS (SELECT * FROM linked UNION SELECT r.unit, l.other FROM reached r JOIN linked l ON r.other = l.unit),
+grouped AS (SELECT unit, min(other) AS group_id, count(*) AS n_units FROM reached GROUP BY unit)
+SELECT unit AS unit_serial_number, group_id, n_units, n_serials
+FROM grouped JOIN (SELECT group_id, count(DISTINCT component_serial) AS n_serials
+                   FROM shared JOIN grouped ON unit = unit_serial_number GROUP BY group_id) USING (group_id)"""
+
 _AFTER_REWORK = """
 after_rows AS (
   SELECT r.unit_serial_number, r.component_descp, coalesce(p.display_order, r.display_order) AS item_order,
@@ -696,5 +706,6 @@ BY_QUERY = {
     "station_wait_times": STATION_WAIT_TIMES,
     "simultaneous_signoffs": SIMULTANEOUS_SIGNOFFS,
     "component_serial_duplicates": COMPONENT_SERIAL_DUPLICATES,
+    "recall_groups": RECALL_GROUPS,
     "open_component_findings": OPEN_COMPONENT_FINDINGS,
 }

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.eolaudit.outputDir"
@@ -41,6 +42,17 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder stands at the path."""
+    try:
+        spark.read.format("binaryFile").load(path)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e):
+            return False
+        raise
+    return True
+
+
 def staged(df: DataFrame) -> DataFrame:
     """Write a frame to the shared folder as Parquet and read it back.
 

@@ -9,7 +9,7 @@ from eolaudit import catalog, schemas
 from eolaudit.config import AuditConfig
 from eolaudit.operators import scope
 from eolaudit.operators.order import numbered, with_previous
-from eolaudit.operators.traceability import serial_duplicates
+from eolaudit.operators.traceability import recall_groups, serial_duplicates
 from eolaudit.plans import followup
 from eolaudit.plans.audit import DayAudit
 from eolaudit.sources.tables import Feeds
@@ -118,6 +118,16 @@ def test_the_rows_of_a_placeholder_serial_are_split(spark):
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
+def test_recall_groups_follow_chains_and_placeholders(spark):
+    chain = [(f"U{k:03d}", f"s{j}") for k in range(40) for j in (k, k + 1)]            # s1 links U000 and U001, and so on
+    placeholder = [(f"V{k:03d}", "TBD") for k in range(500)] * 2
+    alone = [("W1", "x"), ("W1", "x"), ("W2", " "), ("W3", None), (None, "s1"), ("W4", "y")]
+    rows = spark.createDataFrame(chain + placeholder + alone, "unit_serial_number string, component_serial_number string")
+    got = sorted(map(tuple, recall_groups(rows).collect()))
+    assert got == [(f"U{k:03d}", "U000", 40, 39) for k in range(40)] + [(f"V{k:03d}", "V000", 500, 1) for k in range(500)]
+    assert recall_groups(rows.filter("false")).count() == 0
+
+
 def test_rework_settles_findings(spark):
     rows = [us_row(s, 1, day(2), 52, "LOAD", "Ann", day(2, 8)) for s in ("ZRF24001", "ZRF24002")]
     missing = [("P1", s, 1, 1, "C1", "Engine", 10, " ") for s in ("ZRF24001", "ZRF24002")]

@@ -77,6 +77,7 @@ QUERIES = {
     "station_wait_times": K.station_wait_times,
     "simultaneous_signoffs": K.simultaneous_signoffs,
     "component_serial_duplicates": K.component_serial_duplicates,
+    "recall_groups": K.recall_groups,
     "open_component_findings": K.open_component_findings,
 }
 
