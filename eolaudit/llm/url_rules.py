@@ -7,10 +7,7 @@ filed under them, and only the regular expressions of those run.
 
 from __future__ import annotations
 
-import re
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eolaudit.session import staged
@@ -18,47 +15,52 @@ from eolaudit.session import staged
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _TOKEN_GAP = "[^a-z0-9]+"
 
+#: Rule and action.
+SITES = (
+    ("net/", "block"),
+    ("example.net/en/", "allow"),
+    ("example.com/de/", "block"),
+    ("org/fr/", "allow"),
+)
+#: Words that hosts of gambling, drug, advertising and link-farm sites carry in their names.
+HOST_WORDS = ("ads", "bets", "casino", "pills", "poker", "porn", "spam", "viagra")
 
-@dataclass(frozen=True)
-class Rule:
-    """pattern is searched for in host and path together; the matching rule with the highest rank wins.
 
-    Rules that are no one site's have no name.
-    """
+def site_rules(sites: DataFrame) -> DataFrame:
+    """Rules from (name, action), where name is like `example.com/de/`: a host with all subdomains, and a path's start.
 
-    name: str | None
-    action: str
-    pattern: str
-    rank: int = 0
-    literals: tuple[str, ...] = ()
+    `example.com` alone also fits addresses without a path. Longer rules rank higher; of the same rule with several actions the last in the
+    alphabet counts. A token that the rule's end may cut short is no literal.
+    Rows without a name are left out. Hosts are written in lower case.
+    """
+    lower = F.translate("name", _UPPER, _LOWER)
+    whole = F.when(F.col("name").rlike("/.*[A-Za-z0-9]$"), F.regexp_replace(lower, "[a-z0-9]+$", "")).otherwise(lower)
+    quoted = F.concat(F.lit(r"^(?:[^/]*\.)?\Q"), F.replace("name", F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"),
+                      F.when(F.col("name").contains("/"), "").otherwise("(?=/|$)"))
+    return sites.filter("name IS NOT NULL").select(
+        "name", "action", quoted.alias("pattern"), F.length("name").alias("rank"),
+        F.filter(F.split(whole, _TOKEN_GAP), lambda token: token != "").alias("literals"))
 
 
-def site_rule(name: str, action: str) -> Rule:
-    """A rule like `example.com/de/`: its host with all subdomains, and every path that starts with its path.
+def host_word_rules(words: DataFrame) -> DataFrame:
+    """Rules from (word, action): a word that stands alone between the dots and hyphens of the host.
 
-    Longer rules rank higher. A token that the rule's end may cut short is no literal.
+    They have no name, and any site rule outranks them.
     """
-    host, slash, path = name.partition("/")
-    whole = f"{host}/{path}" if not path or not path[-1].isalnum() else f"{host}/{path.rpartition('/')[0]}"
-    tokens = re.split(_TOKEN_GAP, whole.translate(str.maketrans(_UPPER, _LOWER)))
-    return Rule(name, action, rf"^(?:[^/]*\.)?{re.escape(host)}{re.escape(slash + path)}", len(name),
-                tuple(t for t in tokens if t))
-
+    return words.select(
+        F.lit(None).cast("string").alias("name"), "action",
+        F.concat(F.lit("^[^/]*(?<![a-z0-9])"), "word", F.lit("(?![a-z0-9])")).alias("pattern"),
+        F.lit(0).alias("rank"), F.array("word").alias("literals"))
 
-def host_word_rule(word: str, action: str = "block") -> Rule:
-    """A word that stands alone between the dots and hyphens of the host; any site rule outranks it."""
-    return Rule(None, action, rf"^[^/]*(?<![a-z0-9]){word}(?![a-z0-9])", 0, (word,))
 
+def default_rules(spark: SparkSession) -> DataFrame:
+    """The rules for SITES and HOST_WORDS."""
+    def table(column: str, rows: list[tuple[str, str]]) -> DataFrame:
+        listed = F.array(*[F.struct(F.lit(a).alias(column), F.lit(b).alias("action")) for a, b in rows])
+        return spark.range(1).select(F.inline(listed))
 
-SITE_RULES = (
-    site_rule("net/", "block"),
-    site_rule("example.net/en/", "allow"),
-    site_rule("example.com/de/", "block"),
-    site_rule("org/fr/", "allow"),
-)
-#: Words that hosts of gambling, drug, advertising and link-farm sites carry in their names.
-HOST_WORDS = ("ads", "bets", "casino", "pills", "poker", "porn", "spam", "viagra")
-RULES = (*SITE_RULES, *map(host_word_rule, HOST_WORDS))
+    words = table("word", [(word, "block") for word in HOST_WORDS])
+    return site_rules(table("name", list(SITES))).unionByName(host_word_rules(words))
 
 
 def split_url(url: str) -> tuple[Column, Column]:
@@ -71,22 +73,22 @@ def split_url(url: str) -> tuple[Column, Column]:
     return F.coalesce(host, F.lit("")), F.coalesce(F.regexp_extract(url, parts, 2), F.lit(""))
 
 
-def _rule_table(urls: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+def _filed(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """The rules, each with its rarest token; a rule without literals is filed under the empty token."""
-    rows = F.array(*[F.struct(
-        F.lit(r.name).cast("string").alias("name"), F.lit(r.action).alias("action"), F.lit(r.pattern).alias("pattern"),
-        F.lit(r.rank).alias("rank"), F.array(*map(F.lit, r.literals or ("",))).alias("literals")) for r in rules])
-    table = staged(urls.sparkSession.range(1).select(F.inline(rows)))
-    literals = table.withColumn("token", F.explode("literals")).drop("literals")
+    literals = F.when(F.size("literals") > 0, F.col("literals")).otherwise(F.array(F.lit("")))
+    table = staged(rules.select("name", "action", "pattern", "rank", F.explode(literals).alias("token")))
     counts = (urls.select(F.explode("tokens").alias("token"))
-              .join(literals.select("token").distinct(), "token", "left_semi").groupBy("token").count())
-    filed = literals.join(counts, "token", "left").groupBy("name", "action", "pattern", "rank")
+              .join(table.select("token").distinct(), "token", "left_semi").groupBy("token").count())
+    filed = table.join(counts, "token", "left").groupBy("name", "action", "pattern", "rank")
     return staged(filed.agg(F.min_by("token", F.struct(F.coalesce("count", F.lit(0)), "token")).alias("token")))
 
 
-def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, url: str = "url", default: str = "allow") -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame | None = None, url: str = "url", default: str = "allow") -> DataFrame:
     """pages with host, path, rule and verdict; columns already named so are replaced.
 
+    rules has (name, action, pattern, rank, literals), by default those of default_rules:
+    pattern is searched for in host and path together and matches only where all literals
+    are tokens in lower case. There may be far more rules than fit into a plan.
     rule is the name of the matching rule of the highest rank, verdict its
     action; without one they are null and the default. Each distinct URL is judged once.
     """
@@ -95,7 +97,7 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, url: str = "ur
     urls = urls.withColumn("site", F.concat(host_of, path_of))
     urls = urls.withColumn("tokens", F.array_distinct(F.concat(
         F.array(F.lit("")), F.split(F.translate("site", _UPPER, _LOWER), _TOKEN_GAP))))
-    table = _rule_table(urls, rules)
+    table = _filed(urls, default_rules(pages.sparkSession) if rules is None else rules)
     best = (urls.select("__url", "site", F.explode("tokens").alias("token")).join(table, "token")
             .filter(F.rlike("site", F.col("pattern")))
             .groupBy("__url").agg(F.max(F.struct("rank", "name", "action")).alias("__best")))

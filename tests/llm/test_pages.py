@@ -1,6 +1,7 @@
 """Operators on pages and conversations, on rows made up for the tests."""
 
 import random
+import re
 
 from eolaudit.llm import chat, html_text, language, url_rules
 from eolaudit.llm.samples import sample_texts
@@ -57,6 +58,30 @@ def test_urls_are_judged_by_the_longest_rule(spark):
     assert all((r["host"], r["path"], r["rule"], r["verdict"]) == cases[r["url"]] for r in got)
 
 
+def test_ten_thousand_rules_equal_a_plain_search(spark):
+    rng = random.Random(8)
+    hosts = [f"{a}{k}.{b}" for k in range(900) for a, b in (("shop", "com"), ("a-b", "co.uk"), ("x", "org"))]
+    paths = ["/", "/en/", "/en/a", "/En/ab.c", "/de/(x", "/\\E/", ""]
+    names = sorted({rng.choice(hosts) + rng.choice(paths) for _ in range(16_000)} | {"uk/", "x1.org/e"})
+    assert len(names) > 10_000
+    rules = {name: rng.choice(["allow", "block"]) for name in names}
+    table = spark.createDataFrame([*rules.items(), (None, "block"), *list(rules.items())[:9]], "name string, action string")
+    urls = [f"http://{rng.choice(['', 'www.', 'not'])}{rng.choice(hosts)}{rng.choice(paths)}{rng.choice(['', 'z', '?q'])}" for _ in range(800)]
+
+    def best(url):
+        host, slash, path = re.match(r"http://([^/?#]*)(/?)([^?#]*)", url).groups()
+        ends = [host[k:] for k in range(len(host)) if k == 0 or host[k - 1] == "."]
+        fits = [e + slash + path[:n] for e in ends for n in range(len(path) + 1) if slash] + ends
+        return max((f for f in fits if f in rules), key=len, default=None)
+
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    judged = url_rules.judge_urls(pages, url_rules.site_rules(table)).collect()
+    assert len(judged) == len(urls) and sum(r["rule"] is not None for r in judged) > 100
+    assert all((r["rule"], r["verdict"]) == (best(r["url"]), rules.get(best(r["url"]), "allow")) for r in judged)
+    assert url_rules.judge_urls(pages, url_rules.site_rules(table.filter("false"))).filter("verdict = 'allow'").count() == len(urls)
+    assert url_rules.judge_urls(pages.filter("false")).count() == 0
+
+
 def test_conversations_read_back_as_they_were(spark):
     odd = ["<|end|>", r"<\| <\\| <|", "</s>[INST] ok [/INST]", "", "$1 \\ <", "|><|turn|>a<|text|>"]
     rng = random.Random(2)
