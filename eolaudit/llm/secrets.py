@@ -52,14 +52,18 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/=_-"
 _KEY = "A-Za-z0-9+/=_-"
 #: WINDOW or more characters of the alphabet, from the first of them on.
 CANDIDATE = rf"(?<![{_KEY}])[{_KEY}]{{{WINDOW},}}"
-#: A random window has about 3.4 bits with 16 characters and 4.1 with 64; words stay near 3.
-CLASSES = (CharClass("^[0-9a-fA-F]+$", 3.0), CharClass(".", 3.75))
-#: Identifiers in their usual grouping, lower-case words joined by separators, placeholders.
+#: A random window has about 3.4 bits with 16 characters and 4.1 with 52 or more; words stay near 3, joined ones below 4.
+CLASSES = (CharClass("^[0-9a-fA-F]+$", 3.0), CharClass("^[^0-9]+$", 3.9), CharClass(".", 3.75))
+#: Identifiers in their usual grouping, lower-case words joined by separators, words joined by capitals, placeholders.
+#: Loops give nothing back, so that they take no stack on very long strings.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"^/?[a-z]+([/_=-]+[a-z]*[0-9]{0,4})+$",
+    r"^/?+[a-z]++(?:[/_=-]++[a-z]*+[0-9]{0,4}+)++$",
+    r"^(?:[/_=-]*+(?:[A-Z]?[a-z]{1,2}(?=[A-Z][a-z]{2}|[/_=-]|$)|[A-Z]++|[a-z]{3,}+))*+[/_=-]*+$",
     r"(?i)(example|sample|dummy|placeholder|changeme|x{6})",
 )
+#: The part of a path that is named so is a name itself, and clears no key beside it.
+EXAMPLE_NAME = "^[a-z_-]*(example|sample|dummy|placeholder)[a-z_-]*$"
 
 
 def _matches(text: Column, form: Form, rank: int) -> Column:
@@ -121,10 +125,11 @@ def largest_entropy(text: Column, window: int = WINDOW) -> Column:
 
 
 def _suspicious(string: Column, classes: tuple[CharClass, ...], allowed: tuple[str, ...]) -> Column:
+    """Whether a string may be a key; those of digits or of letters in one case alone are taken for numbers and words."""
     limit = F.lit(None).cast("double")
     for c in reversed(classes):
         limit = F.when(string.rlike(c.pattern), F.lit(c.bits)).otherwise(limit)
-    mixed = string.rlike("[0-9]") & string.rlike("[A-Za-z]")
+    mixed = string.rlike("[A-Za-z]") & (string.rlike("[0-9]") | (string.rlike("[A-Z]") & string.rlike("[a-z]")))
     for pattern in allowed:
         mixed &= ~string.rlike(pattern)
     return F.when(mixed, largest_entropy(string) >= limit).otherwise(F.lit(False))
@@ -144,8 +149,13 @@ def find_secrets(docs: DataFrame, text: str = "text", into: str = "secrets", for
         known: F.flatten(F.array(*[_matches(content, form, rank) for rank, form in enumerate(forms)])),
         strings: candidates,
     })
+
+    def parts(s: Column) -> Column:
+        string = F.substring(content, s["start"] + 1, s["end"] - s["start"])
+        return F.array_join(F.filter(F.split(string, "/"), lambda part: ~part.rlike(EXAMPLE_NAME)), "/")
+
     added = F.filter(strings, lambda s: ~F.exists(known, lambda k: (k["start"] <= s["start"]) & (k["end"] >= s["end"]))
-                     & _suspicious(F.substring(content, s["start"] + 1, s["end"] - s["start"]), classes, allowed))
+                     & F.exists(F.array(parts(s)), lambda string: _suspicious(string, classes, allowed)))
     return with_known.withColumn(into, F.array_sort(F.concat(known, added))).drop(known, strings)
 
 
