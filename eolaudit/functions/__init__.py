@@ -6,7 +6,7 @@ code generation and need no Python worker.
 
 from eolaudit.functions.text import (
     WHITESPACE_CLASS, str_strip, str_first_token, str_title, str_cast_length,
-    serial_label, family_of, tokens,
+    serial_label, family_of, tokens, row_digest,
 )
 from eolaudit.functions.time import (
     parse_timestamp, timestamp_to_date, date_offsets, format_run_stamp,
@@ -16,7 +16,7 @@ from eolaudit.functions.template import template_tokens, render_tokens, str_temp
 
 __all__ = [
     "WHITESPACE_CLASS", "str_strip", "str_first_token", "str_title", "str_cast_length",
-    "serial_label", "family_of", "tokens", "parse_timestamp", "timestamp_to_date",
+    "serial_label", "family_of", "tokens", "row_digest", "parse_timestamp", "timestamp_to_date",
     "date_offsets", "format_run_stamp", "round_half_even", "percent_half_even",
     "template_tokens", "render_tokens", "str_template",
 ]

@@ -4,9 +4,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from eolaudit import schemas
 from eolaudit.functions import (
     parse_timestamp, percent_half_even, round_half_even, serial_label, str_cast_length,
-    str_first_token, str_strip, str_template, str_title, family_of,
+    str_first_token, str_strip, str_template, str_title, family_of, row_digest,
 )
 
 
@@ -88,3 +89,22 @@ def test_lead_minutes_ignore_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == 120.0
+
+
+def test_only_equal_rows_share_a_digest(spark):
+    rows = [("a", None, 1), (None, "a", 1), ("a", "", 1), ("a", "-", 1), ("a1:", "b", 1), ("a", "1:b", 1), ("A", None, 1),
+            ("a ", None, 1), ("a", None, None), (None, None, None), ("é", None, 1), ("e\u0301", None, 1)]
+    df = spark.createDataFrame(rows + rows[:3], "x string, y string, n int")
+    groups = df.groupBy(row_digest(df.columns)).count()
+    assert sorted(r["count"] for r in groups.collect()) == [1] * (len(rows) - 3) + [2] * 3
+
+
+def test_repeated_rows_are_counted_without_shuffling_whole_rows(spark, out_dir):
+    from eolaudit.catalog import duplicate_feed_rows
+
+    serials = spark.createDataFrame([("U1",), ("U1",), (None,), (None,), ("U2",)], "unit_serial_number string")
+    wide = {f.name: F.lit(None).cast(f.dataType) for f in schemas.UNIT_STATUS if f.name != "unit_serial_number"}
+    serials.withColumns(wide).write.parquet(f"{out_dir}/unit_status.parquet")
+    found = duplicate_feed_rows(spark, out_dir)
+    assert tuple(found.filter("feed = 'unit_status'").head())[1:] == (5, 3, 2, 2)
+    assert "hashpartitioning(plant_code" not in found._jdf.queryExecution().toString()
