@@ -69,3 +69,16 @@ def test_empty_exports(spark, out_dir):
     kept.load(spark.createDataFrame([], SCHEMA), MAR)
     assert {(r["valid_from"], r["valid_to"]) for r in kept.rows().collect()} == {(FEB, FEB)}
     assert rows(kept.restore(MAR)) == []
+
+
+def test_only_groups_with_changed_rows_are_compared(spark, out_dir):
+    kept = ExportHistory(spark, out_dir, SCHEMA, together=("unit",))
+    for date, export in EXPORTS.items():
+        kept.load(spark.createDataFrame(export, SCHEMA), date)
+    assert rows(kept.rows()) == sorted(ROWS, key=repr)
+    # U2's name and its neighbour's null have changed places, and U4 is gone
+    swapped = spark.createDataFrame([("U1", "Ann"), (None, "U2")], SCHEMA)
+    changed = kept._changed_groups(swapped, dt.date(2024, 5, 1), APR)
+    units = spark.createDataFrame([("U1",), ("U2",), ("U4",), (None,)], "unit string")
+    named = units.join(changed, F.hash("unit") == F.col("_group")).select("unit")
+    assert rows(named) == sorted([("U2",), ("U4",), (None,)], key=repr) and changed.count() == 3
