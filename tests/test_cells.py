@@ -2,7 +2,10 @@
 
 from pyspark.sql import functions as F
 
+from eolaudit import schemas
 from eolaudit.operators.matrix import crosstab_cells
+from eolaudit.plans.audit import DayAudit
+from eolaudit.sources.tables import Feeds
 
 
 def plan(df):
@@ -14,3 +17,11 @@ def test_cells_are_counted_after_rows_are_dealt_out(spark):
     cells = crosstab_cells(rows, ["d"], ["i"], "u", F.count("n"))
     assert "Aggregate" not in plan(cells).rsplit("Exchange", 1)[1]
     assert list(map(tuple, cells.collect())) == [("d", "i", "u", 1)]
+
+
+def test_items_of_a_serial_are_counted_after_rows_are_dealt_out(spark):
+    feeds = Feeds(**{n: spark.createDataFrame([], schemas.TABLES[n]) for n in Feeds.__dataclass_fields__})
+    rows = spark.createDataFrame([("ZT1", "a", 1)], "unit_serial_number string, item string, v int")
+    cells = DayAudit(feeds, cut_lineage=False)._per_serial_cells(rows, ["item"], F.col("v"))
+    per_serial = cells._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [unit_serial_number" in per_serial
